@@ -1,0 +1,16 @@
+"""Every job with reference SQL returns what DuckDB computes from the same
+landing tables (row count, column names and values, order aside)."""
+
+import pytest
+
+import tillroll.jobs as jobs
+from tests.oracle import assert_matches_reference
+from tillroll.plans.sql import available
+
+NAMES = [n for n in available() if hasattr(jobs, n)]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_matches_reference_sql(spark, sf_small, name):
+    df = getattr(jobs, name)(spark, sf_small)
+    assert_matches_reference(df, sf_small, name)

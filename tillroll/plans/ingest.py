@@ -139,6 +139,16 @@ def newest_first() -> list[Column]:
     ]
 
 
+def oldest_first() -> list[Column]:
+    """The reverse of ``newest_first``."""
+    return [
+        F.col("modify_ms").asc_nulls_first(),
+        F.col("loaded_at").asc_nulls_first(),
+        F.col("src_file").asc_nulls_first(),
+        F.col("line_no").asc_nulls_first(),
+    ]
+
+
 def current_versions(receipt_lines: DataFrame) -> DataFrame:
     """One row per non-null receipt id: the newest version, with its items.
 
