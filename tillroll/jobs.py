@@ -13,26 +13,54 @@ from tillroll.plans import cleaning as C
 from tillroll.plans import cohorts as H
 from tillroll.plans import quality as Q
 from tillroll.plans import spend as S
+from tillroll.plans import validation as V
+from tillroll.plans import warehouse as W
+from tillroll.plans.audit import audit_summary
 from tillroll.plans.data import ReceiptData
-from tillroll.schemas import ITEM_COLUMNS
+from tillroll.plans.ingest import receipt_line_items
+from tillroll.schemas import ITEM_COLUMNS, LANDING_TABLES
+from tillroll.sources.landing import read_landing
+from tillroll.sources.tables import replace_table, warehouse_for
 
 
 def _data(spark: SparkSession, landing_dir: str) -> ReceiptData:
     return ReceiptData.from_landing(spark, landing_dir)
 
 
+def _landing(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
+    return {t: read_landing(spark, landing_dir, t) for t in LANDING_TABLES}
+
+
+def _table(spark: SparkSession, landing_dir: str, name: str) -> str:
+    return f"{warehouse_for(spark, landing_dir)}/{name}"
+
+
+def _write(df: DataFrame, spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
+    """Replace table ``name`` in this landing folder's warehouse; return it."""
+    return replace_table(df, _table(spark, landing_dir, name)).select(*df.columns)
+
+
 # Typed tables -----------------------------------------------------------
 
+def ingest_users(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write the typed users table (one row per valid line) and return it."""
+    return _write(_data(spark, landing_dir).users, spark, landing_dir, "users")
+
+
+def ingest_brands(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write the typed brands table (one row per valid line) and return it."""
+    return _write(_data(spark, landing_dir).brands, spark, landing_dir, "brands")
+
+
 def ingest_receipts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Typed receipt headers, one row per valid line, all versions."""
-    return _data(spark, landing_dir).receipt_versions
+    """Write typed receipt headers, one row per valid line (all versions)."""
+    return _write(_data(spark, landing_dir).receipt_versions, spark, landing_dir, "receipt_versions")
 
 
 def ingest_receipt_items(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Items of every valid receipt line with their 1-based position."""
-    from tillroll.plans.ingest import receipt_line_items
-
-    return receipt_line_items(_data(spark, landing_dir).receipt_lines)
+    """Write the items of every valid receipt line with their position."""
+    items = receipt_line_items(_data(spark, landing_dir).receipt_lines)
+    return _write(items, spark, landing_dir, "receipt_line_items")
 
 
 def merge_receipt_versions(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -41,8 +69,60 @@ def merge_receipt_versions(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def current_receipt_items(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Items of the current version of each receipt."""
-    return _data(spark, landing_dir).items.select("receipt_id", "item_index", *ITEM_COLUMNS)
+    """Write the items of the current version of each receipt."""
+    items = _data(spark, landing_dir).items.select("receipt_id", "item_index", *ITEM_COLUMNS)
+    return _write(items, spark, landing_dir, "receipt_items")
+
+
+def quarantine_malformed_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write the quarantine: every distinct line that is not one JSON object."""
+    return _write(V.quarantine(_landing(spark, landing_dir)), spark, landing_dir, "quarantine")
+
+
+def ingest_validation_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per export file: lines, blanks, malformed, repeats, missing ids."""
+    return V.validation_report(_landing(spark, landing_dir))
+
+
+def load_exports_full_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Replace users, brands, receipts, receipt_items and quarantine; report
+    rows written per table."""
+    return W.full_refresh(_data(spark, landing_dir), f"{warehouse_for(spark, landing_dir)}/refresh")
+
+
+def dq_duplicate_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landing repeats and repeated documents per landing table."""
+    return V.duplicate_lines(_landing(spark, landing_dir))
+
+
+def late_arrivals_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How late receipt lines land after their scan, per scan month."""
+    return V.late_arrivals_by_month(_data(spark, landing_dir).receipt_versions)
+
+
+def enrich_receipt_items(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write the wide item fact table partitioned by scan month."""
+    return W.write_enriched_items(_data(spark, landing_dir), _table(spark, landing_dir, "item_facts"))
+
+
+def dq_audit_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Run the audit checks and append them to the audit history."""
+    return W.append_audit(audit_summary(_data(spark, landing_dir)), _table(spark, landing_dir, "audit_history"))
+
+
+def approx_item_count_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Item-count outliers above an approximate 99th percentile."""
+    return Q.approx_outliers(_data(spark, landing_dir), "purchased_item_count")
+
+
+def approx_total_spent_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Spend outliers above an approximate 99th percentile."""
+    return Q.approx_outliers(_data(spark, landing_dir), "total_spent")
+
+
+def approx_top_barcodes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Barcodes on more than 1% of the items that have a barcode."""
+    return Q.heavy_barcodes(_data(spark, landing_dir))
 
 
 # Brands -----------------------------------------------------------------
@@ -164,13 +244,13 @@ def signup_cohort_monthly_spend(spark: SparkSession, landing_dir: str) -> DataFr
 # Cleaning ---------------------------------------------------------------
 
 def dedupe_users(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One row per user, latest login first."""
-    return C.dedupe_users(_data(spark, landing_dir).users)
+    """Write the deduplicated users table: one row per user."""
+    return _write(C.dedupe_users(_data(spark, landing_dir).users), spark, landing_dir, "users_deduplicated")
 
 
 def consolidate_brands(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One brand row per barcode, lowest brand id first."""
-    return C.consolidate_brands(_data(spark, landing_dir).brands)
+    """Write the consolidated brands table: one row per barcode."""
+    return _write(C.consolidate_brands(_data(spark, landing_dir).brands), spark, landing_dir, "brands_consolidated")
 
 
 # Quality ----------------------------------------------------------------

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import folded_name
 from tillroll.operators.duplicates import duplicate_keys, duplicate_rate, rows_with_shared_key
 from tillroll.operators.integrity import classify_by_key, orphan_keys, orphan_rows, reconcile
-from tillroll.operators.outliers import above_exact_percentile, exact_percentile, threshold
+from tillroll.operators.outliers import above_approx_percentile, above_exact_percentile, exact_percentile, threshold
 from tillroll.operators.profile import null_profile, null_profile_long, ratio
 from tillroll.plans.cleaning import dedupe_users
 from tillroll.plans.data import ReceiptData
@@ -260,3 +260,25 @@ def status_transitions(data: ReceiptData) -> DataFrame:
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct("receipt_id").alias("receipts"),
     )
+
+
+def approx_outliers(data: ReceiptData, col: str, p: float = 0.99, accuracy: int = 10_000) -> DataFrame:
+    """Receipts above an approximate ``p`` percentile of ``col``: the
+    threshold comes from a fixed-size quantile sketch whose rank error is at
+    most ``n / accuracy``, so memory does not grow with distinct values."""
+    out = above_approx_percentile(data.receipts, col, p, accuracy)
+    other = "total_spent" if col == "purchased_item_count" else "purchased_item_count"
+    return out.select("receipt_id", col, other, "rewards_receipt_status")
+
+
+def heavy_barcodes(data: ReceiptData, share: float = 0.01) -> DataFrame:
+    """Barcodes carried by more than ``share`` of the items that have one.
+
+    Counts are exact: a grouped count with map-side combining ships one row
+    per barcode per task, and the NULL barcode (the largest group) is dropped
+    before that.  Exact counts meet any error bound a sketch would promise.
+    """
+    coded = data.items.where(F.col("barcode").isNotNull())
+    n = threshold(coded, F.count(F.lit(1)))
+    counts = coded.groupBy("barcode").agg(F.count(F.lit(1)).alias("approx_items"))
+    return counts.where(F.col("approx_items") > n * F.lit(share))

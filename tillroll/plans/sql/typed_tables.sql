@@ -3,9 +3,9 @@
 -- own common table expressions and final SELECT to this WITH list.
 WITH
 user_lines AS (
-    SELECT DISTINCT src_file, line_no, doc, CAST(doc AS JSON) AS j
+    SELECT DISTINCT src_file, line_no, doc, TRY_CAST(doc AS JSON) AS j
     FROM user_docs
-    WHERE NOT regexp_matches(doc, '^\s*$') AND json_valid(doc) AND json_type(doc) = 'OBJECT'
+    WHERE NOT regexp_matches(doc, '^\s*$') AND CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' ELSE false END
 ),
 users AS (
     SELECT src_file, line_no,
@@ -19,9 +19,9 @@ users AS (
     FROM user_lines
 ),
 brand_lines AS (
-    SELECT DISTINCT src_file, line_no, doc, CAST(doc AS JSON) AS j
+    SELECT DISTINCT src_file, line_no, doc, TRY_CAST(doc AS JSON) AS j
     FROM brand_docs
-    WHERE NOT regexp_matches(doc, '^\s*$') AND json_valid(doc) AND json_type(doc) = 'OBJECT'
+    WHERE NOT regexp_matches(doc, '^\s*$') AND CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' ELSE false END
 ),
 brands AS (
     SELECT src_file, line_no,
@@ -37,9 +37,9 @@ brands AS (
     FROM brand_lines
 ),
 receipt_lines AS (
-    SELECT DISTINCT src_file, line_no, loaded_at, doc, CAST(doc AS JSON) AS j
+    SELECT DISTINCT src_file, line_no, loaded_at, doc, TRY_CAST(doc AS JSON) AS j
     FROM receipt_docs
-    WHERE NOT regexp_matches(doc, '^\s*$') AND json_valid(doc) AND json_type(doc) = 'OBJECT'
+    WHERE NOT regexp_matches(doc, '^\s*$') AND CASE WHEN json_valid(doc) THEN json_type(doc) = 'OBJECT' ELSE false END
 ),
 receipt_versions AS (
     SELECT src_file, line_no, loaded_at,

@@ -8,6 +8,7 @@ which also cuts the lineage of whatever produced it.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -41,6 +42,12 @@ def warehouse_dir(spark: SparkSession, name: str = "warehouse") -> str:
     return f"{work_dir(spark)}/tillroll/{name}"
 
 
+def warehouse_for(spark: SparkSession, landing_dir: str) -> str:
+    """Warehouse folder for the tables loaded from one landing folder."""
+    tag = hashlib.sha1(landing_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return warehouse_dir(spark, f"warehouse/{tag}")
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the work folder (for one run's scratch data)."""
     return f"{work_dir(spark)}/tillroll/runs/{purpose}-{uuid.uuid4().hex}"
