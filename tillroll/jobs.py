@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans import brands as B
 from tillroll.plans import cleaning as C
 from tillroll.plans import cohorts as H
+from tillroll.plans import descriptions as D
 from tillroll.plans import quality as Q
 from tillroll.plans import spend as S
 from tillroll.plans import validation as V
@@ -357,3 +358,30 @@ def dq_user_flagged_price_diff(spark: SparkSession, landing_dir: str) -> DataFra
 
 def status_transitions(spark: SparkSession, landing_dir: str) -> DataFrame:
     return Q.status_transitions(_data(spark, landing_dir))
+
+
+# Descriptions -----------------------------------------------------------
+
+def brand_from_description(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Unmatched items attributed to the longest leading brand name."""
+    return D.brand_from_description(_data(spark, landing_dir))
+
+
+def propose_brand_entries(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write proposed catalogue entries for unknown barcodes."""
+    return _write(D.propose_brand_entries(_data(spark, landing_dir)), spark, landing_dir, "brand_proposals")
+
+
+def brand_entity_groups(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Brand ids grouped into entities by shared barcode or name."""
+    return D.brand_entity_groups(_data(spark, landing_dir))
+
+
+def learned_brand_from_description(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Brand predicted from the description, with held-out evaluation rows."""
+    return D.learned_brand(_data(spark, landing_dir))
+
+
+def learned_category_from_description(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Category predicted from the description, with held-out rows."""
+    return D.learned_category(_data(spark, landing_dir))

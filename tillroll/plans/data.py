@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans import ingest
 from tillroll.schemas import ITEM_COLUMNS, RECEIPT_COLUMNS
 from tillroll.sources.landing import read_landing
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_table, work_dir
 
 
 class ReceiptData:
@@ -24,26 +24,41 @@ class ReceiptData:
     """
 
     def __init__(self, user_docs: DataFrame | None, brand_docs: DataFrame | None,
-                 receipt_docs: DataFrame | None):
+                 receipt_docs: DataFrame | None, materialize: bool = False):
         self.user_docs = user_docs
         self.brand_docs = brand_docs
         self.receipt_docs = receipt_docs
+        self.materialize = materialize
 
     @classmethod
-    def from_landing(cls, spark: SparkSession, landing_dir: str) -> "ReceiptData":
+    def from_landing(cls, spark: SparkSession, landing_dir: str, materialize: bool = False) -> "ReceiptData":
+        """Typed views over the landing tables in ``landing_dir``.
+
+        With ``materialize`` the parsed users, brands and current receipt
+        versions are checkpointed to the shared checkpoint folder on first
+        use, so a job that reads them in several branches parses and merges
+        once.  Jobs reading each table once are faster without it.
+        """
         return cls(
             read_landing(spark, landing_dir, "user_docs"),
             read_landing(spark, landing_dir, "brand_docs"),
             read_landing(spark, landing_dir, "receipt_docs"),
+            materialize,
         )
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        work_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def users(self) -> DataFrame:
-        return ingest.parse_users(self.user_docs)
+        return self._keep(ingest.parse_users(self.user_docs))
 
     @cached_property
     def brands(self) -> DataFrame:
-        return ingest.parse_brands(self.brand_docs)
+        return self._keep(ingest.parse_brands(self.brand_docs))
 
     @cached_property
     def receipt_lines(self) -> DataFrame:
@@ -55,7 +70,7 @@ class ReceiptData:
 
     @cached_property
     def current(self) -> DataFrame:
-        return ingest.current_versions(self.receipt_lines)
+        return self._keep(ingest.current_versions(self.receipt_lines))
 
     @cached_property
     def receipts(self) -> DataFrame:

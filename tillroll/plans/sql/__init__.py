@@ -21,5 +21,9 @@ def reference_sql(name: str) -> str:
     lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
     body = "\n".join(lines).strip()
     if body[:4].upper() == "WITH":
-        return prelude.rstrip() + ",\n" + body[4:].lstrip()
+        rest = body[4:].lstrip()
+        if rest[:9].upper() == "RECURSIVE":
+            prelude = prelude.replace("\nWITH\n", "\nWITH RECURSIVE\n", 1)
+            rest = rest[9:].lstrip()
+        return prelude.rstrip() + ",\n" + rest
     return prelude.rstrip() + "\n" + body
