@@ -67,16 +67,22 @@ def top_brands(data: ReceiptData, months_back: int = 0, k: int = 5, closed: bool
     )
 
 
-def brand_monthly_receipts(data: ReceiptData) -> DataFrame:
-    """Distinct receipts, items and spend per scan month and barcode."""
-    items = data.scanned_items.where(F.col("date_scanned").isNotNull())
-    return items.groupBy(month_start(F.col("date_scanned")).alias("scan_month"), "barcode").agg(
+def monthly_counts(items: DataFrame) -> DataFrame:
+    """Per scan month and barcode of items carrying ``date_scanned``:
+    distinct receipts, items and spend; undated items are left out."""
+    dated = items.where(F.col("date_scanned").isNotNull())
+    return dated.groupBy(month_start(F.col("date_scanned")).alias("scan_month"), "barcode").agg(
         F.count_distinct("receipt_id").alias("receipts_scanned"),
         F.count(F.lit(1)).alias("items"),
         money_sum(F.col("final_price")).alias("spend"),
     )
 
 
+def brand_monthly_receipts(data: ReceiptData) -> DataFrame:
+    """Distinct receipts, items and spend per scan month and barcode."""
+    return monthly_counts(data.scanned_items)
+
+
 def approx_brand_monthly_receipts(data: ReceiptData) -> DataFrame:
     """Receipt counts per scan month and barcode for dashboards, within 5% of
     the distinct count.
