@@ -52,30 +52,3 @@ def line_kind(doc: Column, parsed: Column) -> Column:
 def text_at(v: Column, path: str) -> Column:
     """A string value; numbers and booleans give their JSON text."""
     return F.try_variant_get(v, path, "string")
-
-
-def flag_at(v: Column, path: str) -> Column:
-    """A boolean, from JSON ``true``/``false`` only (the string "true" is NULL)."""
-    token = F.to_json(F.try_variant_get(v, path, "variant"))
-    return F.when(token == "true", F.lit(True)).when(token == "false", F.lit(False))
-
-
-def money_at(v: Column, path: str) -> Column:
-    """Money as decimal(18,2) from a JSON number or numeric string, rounded half
-    away from zero; unreadable values give NULL."""
-    return F.try_variant_get(v, path, "decimal(18,2)")
-
-
-def count_at(v: Column, path: str) -> Column:
-    """An integer count as bigint; unreadable values give NULL."""
-    return F.try_variant_get(v, path, "bigint")
-
-
-def epoch_ms_at(v: Column, path: str) -> Column:
-    """Epoch milliseconds as bigint (the ``$date`` wrapper's payload)."""
-    return F.try_variant_get(v, path, "bigint")
-
-
-def array_at(v: Column, path: str) -> Column:
-    """A JSON array as ``array<variant>``; absent, null or non-array gives NULL."""
-    return F.try_variant_get(v, path, "array<variant>")

@@ -29,27 +29,63 @@ ITEMS = "items"
 VERSION_KEY = ["modify_ms", "loaded_at", "src_file", "line_no"]
 
 
-def read_field(v: Column, field: Field, root: str = J.DOC) -> Column:
-    """Typed value of one field of a parsed document (or array element)."""
-    path = J.json_path(*field.keys, root=root)
+# How each kind of field is read out of the document before conversion.
+RAW_DDL = {
+    "text": "string",
+    "flag": "variant",
+    "money": "decimal(18,2)",
+    "count": "bigint",
+    "timestamp": "bigint",
+    "date": "bigint",
+}
+
+
+def struct_ddl(fields: tuple[Field, ...]) -> str:
+    """DDL of a struct that mirrors the documents' nesting for ``fields``."""
+    tree: dict = {}
+    for f in fields:
+        node = tree
+        for k in f.keys[:-1]:
+            node = node.setdefault(k, {})
+        node[f.keys[-1]] = f
+
+    def render(node: dict) -> str:
+        parts = [f"`{k}` {render(v) if isinstance(v, dict) else RAW_DDL[v.kind]}" for k, v in node.items()]
+        return "struct<" + ", ".join(parts) + ">"
+
+    return render(tree)
+
+
+def read_struct(v: Column, fields: tuple[Field, ...], path: str = J.DOC) -> Column:
+    """All ``fields`` of the object at ``path`` in one variant-to-struct cast.
+
+    Keys match case-sensitively; a value that cannot be read as its field's
+    type gives NULL for that field only.  One cast walks the object once,
+    which is cheaper than one path lookup per field.
+    """
+    return F.try_variant_get(v, path, struct_ddl(fields))
+
+
+def typed(raw: Column, field: Field) -> Column:
+    """Convert a field read by ``read_struct`` to its column type."""
+    col = raw
+    for k in field.keys:
+        col = col.getField(k)
     kind = field.kind
-    if kind == "text":
-        col = J.text_at(v, path)
-    elif kind == "flag":
-        col = J.flag_at(v, path)
-    elif kind == "money":
-        col = J.money_at(v, path)
-    elif kind == "count":
-        col = J.count_at(v, path)
+    if kind == "flag":
+        token = F.to_json(col)
+        col = F.when(token == "true", F.lit(True)).when(token == "false", F.lit(False))
     elif kind == "timestamp":
-        col = from_epoch_ms(J.epoch_ms_at(v, path))
+        col = from_epoch_ms(col)
     elif kind == "date":
-        col = from_epoch_ms(J.epoch_ms_at(v, path)).cast("date")
-    else:
-        raise ValueError(f"unknown field kind {kind!r}")
+        col = from_epoch_ms(col).cast("date")
     return col.cast(field.data_type).alias(field.name)
 
 
+def typed_columns(raw: Column, fields: tuple[Field, ...]) -> list[Column]:
+    return [typed(raw, f) for f in fields]
+
+
 def classify_lines(raw: DataFrame) -> DataFrame:
     """Landed rows with the parsed document ``v`` and ``line_kind``.
 
@@ -78,35 +114,46 @@ def drop_landing_repeats(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def typed_users(lines: DataFrame) -> DataFrame:
+    """Valid user lines as typed rows (landing repeats included)."""
+    raw = valid_lines(lines).select(*LINE_KEY, read_struct(F.col("v"), USER_FIELDS).alias("d"))
+    return raw.select(*LINE_KEY, *typed_columns(F.col("d"), USER_FIELDS))
+
+
 def parse_users(user_docs: DataFrame) -> DataFrame:
     """Typed users, one row per valid line; repeated users stay."""
-    v = F.col("v")
-    typed = valid_lines(user_docs).select(*LINE_KEY, *[read_field(v, f) for f in USER_FIELDS])
-    return drop_landing_repeats(typed)
+    return drop_landing_repeats(typed_users(user_docs))
 
 
 def parse_brands(brand_docs: DataFrame) -> DataFrame:
     """Typed brand rows, one per valid line; shared barcodes and names stay."""
-    v = F.col("v")
-    typed = valid_lines(brand_docs).select(*LINE_KEY, *[read_field(v, f) for f in BRAND_FIELDS])
-    return drop_landing_repeats(typed)
+    raw = valid_lines(brand_docs).select(*LINE_KEY, read_struct(F.col("v"), BRAND_FIELDS).alias("d"))
+    return drop_landing_repeats(raw.select(*LINE_KEY, *typed_columns(F.col("d"), BRAND_FIELDS)))
 
 
-def _item_struct(e: Column) -> Column:
-    return F.struct(*[read_field(e, f, root="$") for f in ITEM_FIELDS])
+ITEM_LIST_PATH = J.json_path("rewardsReceiptItemList")
+MODIFY_FIELD = Field("modify_ms", ("modifyDate", "$date"), "count")
 
 
 def parse_receipt_lines(receipt_docs: DataFrame) -> DataFrame:
     """Every valid receipt line (landing repeats included) with its header
-    columns, the version key and the typed item list."""
+    columns, the version key and the item list.
+
+    Items stay as read from the document (flags still variants) until they are
+    flattened: converting after the explode keeps the per-item work inside
+    the generated code of a flat projection.
+    """
     v = F.col("v")
-    items = F.transform(J.array_at(v, J.json_path("rewardsReceiptItemList")), _item_struct)
-    return valid_lines(receipt_docs).select(
+    item_list = F.try_variant_get(v, ITEM_LIST_PATH, "array<" + struct_ddl(ITEM_FIELDS) + ">")
+    raw = valid_lines(receipt_docs).select(
+        *LINE_KEY, "loaded_at", read_struct(v, RECEIPT_FIELDS).alias("d"), item_list.alias(ITEMS)
+    )
+    return raw.select(
         *LINE_KEY,
         "loaded_at",
-        J.epoch_ms_at(v, J.json_path("modifyDate", "$date")).alias("modify_ms"),
-        *[read_field(v, f) for f in RECEIPT_FIELDS],
-        items.alias(ITEMS),
+        typed(F.col("d"), MODIFY_FIELD),
+        *typed_columns(F.col("d"), RECEIPT_FIELDS),
+        ITEMS,
     )
 
 
@@ -123,7 +170,7 @@ def receipt_line_items(receipt_lines: DataFrame) -> DataFrame:
         *LINE_KEY,
         (F.col("pos") + 1).cast("int").alias("item_index"),
         "receipt_id",
-        "item.*",
+        *typed_columns(F.col("item"), ITEM_FIELDS),
     )
     return drop_landing_repeats(flat)
 
@@ -173,6 +220,6 @@ def flatten_items(current: DataFrame, *carry: str) -> DataFrame:
     return exploded.select(
         "receipt_id",
         (F.col("pos") + 1).cast("int").alias("item_index"),
-        "item.*",
+        *typed_columns(F.col("item"), ITEM_FIELDS),
         *carry,
     )

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans import ingest
-from tillroll.schemas import USER_COLUMNS, USER_FIELDS
+from tillroll.schemas import USER_COLUMNS
 from tillroll.streaming import changelog as log
-from tillroll.functions import json as J
 
 
 def best_user_rows(lines: DataFrame) -> DataFrame:
@@ -17,10 +16,7 @@ def best_user_rows(lines: DataFrame) -> DataFrame:
     far.  Struct order compares field by field with NULL lowest, so the
     greatest struct is the latest login, then latest creation, then the
     greatest sign-up source, role and state, then active before inactive."""
-    v = F.col("v")
-    typed = ingest.classify_lines(lines).where(F.col("line_kind") == J.VALID).select(
-        *[ingest.read_field(v, f) for f in USER_FIELDS]
-    ).where(F.col("user_id").isNotNull())
+    typed = ingest.typed_users(lines).where(F.col("user_id").isNotNull())
     rank = F.struct("last_login", "created_date", "sign_up_source", "role", "state", "active")
     return typed.groupBy("user_id").agg(F.max(rank).alias("best")).select("user_id", "best.*")
 
