@@ -23,13 +23,29 @@ class ReceiptData:
     receipt/item join is needed for them.
     """
 
-    def __init__(self, user_docs: DataFrame | None, brand_docs: DataFrame | None,
-                 receipt_docs: DataFrame | None, materialize: bool = False):
-        self.user_docs = user_docs
-        self.brand_docs = brand_docs
-        self.receipt_docs = receipt_docs
+    def __init__(self, user_docs: DataFrame | None = None, brand_docs: DataFrame | None = None,
+                 receipt_docs: DataFrame | None = None, materialize: bool = False):
+        self._docs = {"user_docs": user_docs, "brand_docs": brand_docs, "receipt_docs": receipt_docs}
+        self._loader = None
         self.materialize = materialize
 
+    def _landing(self, table: str) -> DataFrame | None:
+        if self._docs[table] is None and self._loader is not None:
+            self._docs[table] = self._loader(table)
+        return self._docs[table]
+
+    @property
+    def user_docs(self) -> DataFrame | None:
+        return self._landing("user_docs")
+
+    @property
+    def brand_docs(self) -> DataFrame | None:
+        return self._landing("brand_docs")
+
+    @property
+    def receipt_docs(self) -> DataFrame | None:
+        return self._landing("receipt_docs")
+
     @classmethod
     def from_landing(cls, spark: SparkSession, landing_dir: str, materialize: bool = False) -> "ReceiptData":
         """Typed views over the landing tables in ``landing_dir``.
@@ -39,12 +55,9 @@ class ReceiptData:
         use, so a job that reads them in several branches parses and merges
         once.  Jobs reading each table once are faster without it.
         """
-        return cls(
-            read_landing(spark, landing_dir, "user_docs"),
-            read_landing(spark, landing_dir, "brand_docs"),
-            read_landing(spark, landing_dir, "receipt_docs"),
-            materialize,
-        )
+        data = cls(materialize=materialize)
+        data._loader = lambda table: read_landing(spark, landing_dir, table)
+        return data
 
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
@@ -89,7 +102,7 @@ class StoredReceiptData(ReceiptData):
     """The same bundle over typed tables already written to a warehouse."""
 
     def __init__(self, spark: SparkSession, warehouse: str):
-        super().__init__(None, None, None)
+        super().__init__()
         self._spark = spark
         self._warehouse = warehouse.rstrip("/")
 

@@ -22,4 +22,21 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame
     """Read one landing table (``user_docs``, ``brand_docs`` or ``receipt_docs``)."""
     if table not in LANDING_TABLES:
         raise ValueError(f"unknown landing table {table!r}; expected one of {LANDING_TABLES}")
-    return spark.read.parquet(landing_path(landing_dir, table)).select(*LANDING_COLUMNS)
+    return spread(spark.read.parquet(landing_path(landing_dir, table)).select(*LANDING_COLUMNS))
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread landed lines over the session's parallelism when the scan
+    yields fewer splits than that.
+
+    Parsing JSON is the heaviest per-row work of every job.  A landing table
+    stored as one large row group is read by a single task, which would then
+    parse every line alone.  Large inputs arrive in many splits and are left
+    as they are, so this never adds a shuffle of a big table.  Lines are
+    hash-partitioned on ``(src_file, line_no)``: deterministic on retry, and
+    landing repeats of a line land in the same partition.
+    """
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target, "src_file", "line_no")
