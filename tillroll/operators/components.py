@@ -22,16 +22,17 @@ def connected_components(links: DataFrame, node: str = "node", key: str = "key")
     ``component`` = the least node id in its component."""
     work_dir(links.sparkSession)  # makes sure a checkpoint folder is set
     edges = links.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint(eager=True)
-    labels = edges.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    labels = edges.groupBy("node").agg(F.min("node").alias("label"))
     while True:
         per_key = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         per_node = edges.join(per_key, "key").groupBy("node").agg(F.min("key_label").alias("reached"))
-        updated = labels.join(per_node, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label")
+        updated = labels.join(per_node, "node").select(
+            "node",
+            F.least("label", "reached").alias("label"),
+            (F.col("reached") < F.col("label")).alias("changed"),
         ).checkpoint(eager=True)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = updated
-        if changed == 0:
+        labels = updated.select("node", "label")
+        if updated.where("changed").isEmpty():
             break
     return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
 
