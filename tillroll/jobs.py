@@ -385,3 +385,13 @@ def learned_brand_from_description(spark: SparkSession, landing_dir: str) -> Dat
 def learned_category_from_description(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Category predicted from the description, with held-out rows."""
     return D.learned_category(_data(spark, landing_dir))
+
+
+def dq_negative_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Items with a negative final or item price."""
+    return Q.negative_prices(_data(spark, landing_dir))
+
+
+def dq_receipts_without_items(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Current receipts with a missing or empty item list."""
+    return Q.receipts_without_items(_data(spark, landing_dir))

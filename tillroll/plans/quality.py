@@ -20,7 +20,7 @@ from tillroll.operators.outliers import above_approx_percentile, above_exact_per
 from tillroll.operators.profile import null_profile, null_profile_long, ratio
 from tillroll.plans.cleaning import dedupe_users
 from tillroll.plans.data import ReceiptData
-from tillroll.plans.ingest import oldest_first
+from tillroll.plans.ingest import ITEMS, oldest_first
 from tillroll.schemas import BRAND_COLUMNS, ITEM_COLUMNS, LINE_KEY, MONEY_SUM, RECEIPT_COLUMNS
 
 PROFILED_USER_COLUMNS = ["user_id", "active", "created_date", "role", "sign_up_source"]
@@ -282,3 +282,20 @@ def heavy_barcodes(data: ReceiptData, share: float = 0.01) -> DataFrame:
     n = threshold(coded, F.count(F.lit(1)))
     counts = coded.groupBy("barcode").agg(F.count(F.lit(1)).alias("approx_items"))
     return counts.where(F.col("approx_items") > n * F.lit(share))
+
+
+def negative_prices(data: ReceiptData) -> DataFrame:
+    """Items with a negative final or item price."""
+    neg = (F.col("final_price") < 0) | (F.col("item_price") < 0)
+    return data.items.where(neg).select("receipt_id", "item_index", "barcode", "description", "final_price", "item_price")
+
+
+def receipts_without_items(data: ReceiptData) -> DataFrame:
+    """Current receipts whose version carries no item list ('missing': absent
+    or null) or an empty one ('empty'), with the header figures that then
+    cannot be checked against lines."""
+    items = F.col(ITEMS)
+    state = F.when(items.isNull(), F.lit("missing")).when(F.size(items) == 0, F.lit("empty"))
+    return data.current.select(
+        "receipt_id", state.alias("item_list"), "rewards_receipt_status", "purchased_item_count", "total_spent"
+    ).where(F.col("item_list").isNotNull())
