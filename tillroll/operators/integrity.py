@@ -22,18 +22,21 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return child.where(F.col(key).isNotNull()).join(pk, key, "left_anti")
 
 
-def left_join_non_null(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left`` left-joined to ``right`` on ``key``.
+def left_join_non_null(left: DataFrame, right: DataFrame, key: str, spread: int = 1024) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``key``; a NULL key matches nothing.
 
-    Rows whose key is NULL can match nothing; they skip the join and get NULL
-    right-hand columns.  When a large share of keys is NULL this keeps that
-    mass out of the join's shuffle, where it would all land in one partition.
+    When a large share of keys is NULL, a shuffle join would send all of them
+    to one partition.  The join therefore also matches a salt: 0 for every
+    right row and every non-null left key, and 1 to ``spread`` (hashed from the
+    row) for NULL left keys.  NULL-key rows still match nothing, but they are
+    spread over ``spread`` partitions, and the left side is computed once.
     """
-    matched = left.where(F.col(key).isNotNull()).join(right.where(F.col(key).isNotNull()), key, "left")
-    unmatched = left.where(F.col(key).isNull())
-    extra = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns if c != key]
-    unmatched = unmatched.select(*left.columns, *extra)
-    return matched.select(*left.columns, *[c for c in right.columns if c != key]).unionByName(unmatched)
+    row_hash = F.hash(*[F.col(c) for c in left.columns])
+    salt = F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(spread)) + 1).otherwise(F.lit(0))
+    salted_left = left.withColumn("_salt", salt)
+    salted_right = right.where(F.col(key).isNotNull()).withColumn("_salt", F.lit(0))
+    joined = salted_left.join(salted_right, [key, "_salt"], "left")
+    return joined.select(*left.columns, *[c for c in right.columns if c != key])
 
 
 def reconcile(

@@ -86,17 +86,21 @@ def typed_columns(raw: Column, fields: tuple[Field, ...]) -> list[Column]:
     return [typed(raw, f) for f in fields]
 
 
-def classify_lines(raw: DataFrame) -> DataFrame:
-    """Landed rows with the parsed document ``v`` and ``line_kind``.
+def computed_once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
+    """``keep`` columns plus ``exprs``, computed by a one-row generator.
 
-    The parse is the output of a one-row generator.  Written as a plain
-    projection, the optimizer would push a later filter on ``line_kind`` below
-    it and copy the parse into the filter, parsing every line several times.
+    Written as a plain projection, the optimizer would push later filters on
+    these columns below it and copy the expression into the filter, so an
+    expensive parse or cast would run twice per row.  A generator's output
+    cannot be pushed through, so each expression runs once.
     """
-    parsed = raw.select(
-        *raw.columns,
-        F.inline(F.array(F.struct(J.parse_line(F.col("doc")).alias("v")))),
-    )
+    fields = [e.alias(name) for name, e in exprs.items()]
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
+def classify_lines(raw: DataFrame) -> DataFrame:
+    """Landed rows with the parsed document ``v`` and ``line_kind``."""
+    parsed = computed_once(raw, raw.columns, v=J.parse_line(F.col("doc")))
     return parsed.withColumn("line_kind", J.line_kind(F.col("doc"), F.col("v")))
 
 
@@ -116,7 +120,7 @@ def drop_landing_repeats(df: DataFrame) -> DataFrame:
 
 def typed_users(lines: DataFrame) -> DataFrame:
     """Valid user lines as typed rows (landing repeats included)."""
-    raw = valid_lines(lines).select(*LINE_KEY, read_struct(F.col("v"), USER_FIELDS).alias("d"))
+    raw = computed_once(valid_lines(lines), LINE_KEY, d=read_struct(F.col("v"), USER_FIELDS))
     return raw.select(*LINE_KEY, *typed_columns(F.col("d"), USER_FIELDS))
 
 
@@ -127,7 +131,7 @@ def parse_users(user_docs: DataFrame) -> DataFrame:
 
 def parse_brands(brand_docs: DataFrame) -> DataFrame:
     """Typed brand rows, one per valid line; shared barcodes and names stay."""
-    raw = valid_lines(brand_docs).select(*LINE_KEY, read_struct(F.col("v"), BRAND_FIELDS).alias("d"))
+    raw = computed_once(valid_lines(brand_docs), LINE_KEY, d=read_struct(F.col("v"), BRAND_FIELDS))
     return drop_landing_repeats(raw.select(*LINE_KEY, *typed_columns(F.col("d"), BRAND_FIELDS)))
 
 
@@ -145,8 +149,8 @@ def parse_receipt_lines(receipt_docs: DataFrame) -> DataFrame:
     """
     v = F.col("v")
     item_list = F.try_variant_get(v, ITEM_LIST_PATH, "array<" + struct_ddl(ITEM_FIELDS) + ">")
-    raw = valid_lines(receipt_docs).select(
-        *LINE_KEY, "loaded_at", read_struct(v, RECEIPT_FIELDS).alias("d"), item_list.alias(ITEMS)
+    raw = computed_once(
+        valid_lines(receipt_docs), [*LINE_KEY, "loaded_at"], d=read_struct(v, RECEIPT_FIELDS), **{ITEMS: item_list}
     )
     return raw.select(
         *LINE_KEY,
