@@ -4,13 +4,18 @@ nulls, repeated rows and repeated keys."""
 import pytest
 
 import tillroll.jobs as jobs
+import tillroll.plans.worksheet as worksheet
 from tests.oracle import assert_matches_reference
 from tillroll.plans.sql import available
 
-NAMES = [n for n in available() if hasattr(jobs, n)]
+NAMES = [n for n in available() if hasattr(jobs, n) or hasattr(worksheet, n)]
+
+
+def job(name):
+    return getattr(jobs, name, None) or getattr(worksheet, name)
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
-    df = getattr(jobs, name)(spark, odd_dir)
+    df = job(name)(spark, odd_dir)
     assert_matches_reference(df, odd_dir, name)
