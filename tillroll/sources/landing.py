@@ -36,7 +36,12 @@ def spread(lines: DataFrame) -> DataFrame:
     hash-partitioned on ``(src_file, line_no)``: deterministic on retry, and
     landing repeats of a line land in the same partition.
     """
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= target:
+    try:
+        target = lines.sparkSession.sparkContext.defaultParallelism
+        splits = lines.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the scan as it is.
+        return lines
+    if splits >= target:
         return lines
     return lines.repartition(target, "src_file", "line_no")

@@ -24,7 +24,14 @@ def work_dir(spark: SparkSession) -> str:
     machine-local folder is not visible to every executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # Spark Connect: the server side owns the checkpoint folder
+    if sc is None:
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return configured.rstrip("/")
     if not configured:
         configured = sc.getCheckpointDir()
     if not configured:
