@@ -28,6 +28,12 @@ def _data(spark: SparkSession, landing_dir: str) -> ReceiptData:
     return ReceiptData.from_landing(spark, landing_dir)
 
 
+def _shared(spark: SparkSession, landing_dir: str) -> ReceiptData:
+    """For jobs that read the same typed tables in several branches: the
+    parsed tables are checkpointed once, so the JSON is parsed once."""
+    return ReceiptData.from_landing(spark, landing_dir, materialize=True)
+
+
 def _landing(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
     return {t: read_landing(spark, landing_dir, t) for t in LANDING_TABLES}
 
@@ -108,7 +114,7 @@ def enrich_receipt_items(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def dq_audit_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Run the audit checks and append them to the audit history."""
-    return W.append_audit(audit_summary(_data(spark, landing_dir)), _table(spark, landing_dir, "audit_history"))
+    return W.append_audit(audit_summary(_shared(spark, landing_dir)), _table(spark, landing_dir, "audit_history"))
 
 
 def approx_item_count_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -155,7 +161,7 @@ def top_brands_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def brand_rank_change(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Latest month's top 5 against the previous month's."""
-    return B.brand_rank_change(_data(spark, landing_dir))
+    return B.brand_rank_change(_shared(spark, landing_dir))
 
 
 def top_brand_names_recent_month(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -329,7 +335,7 @@ def dq_description_case(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def dq_outlier_alignment(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return Q.outlier_alignment(_data(spark, landing_dir))
+    return Q.outlier_alignment(_shared(spark, landing_dir))
 
 
 def dq_brand_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -364,12 +370,12 @@ def status_transitions(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def brand_from_description(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Unmatched items attributed to the longest leading brand name."""
-    return D.brand_from_description(_data(spark, landing_dir))
+    return D.brand_from_description(_shared(spark, landing_dir))
 
 
 def propose_brand_entries(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write proposed catalogue entries for unknown barcodes."""
-    return _write(D.propose_brand_entries(_data(spark, landing_dir)), spark, landing_dir, "brand_proposals")
+    return _write(D.propose_brand_entries(_shared(spark, landing_dir)), spark, landing_dir, "brand_proposals")
 
 
 def brand_entity_groups(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -379,12 +385,12 @@ def brand_entity_groups(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def learned_brand_from_description(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Brand predicted from the description, with held-out evaluation rows."""
-    return D.learned_brand(_data(spark, landing_dir))
+    return D.learned_brand(_shared(spark, landing_dir))
 
 
 def learned_category_from_description(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Category predicted from the description, with held-out rows."""
-    return D.learned_category(_data(spark, landing_dir))
+    return D.learned_category(_shared(spark, landing_dir))
 
 
 def dq_negative_prices(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import text_model
 from tillroll.operators.components import connected_components, with_component_size
 from tillroll.operators.dedupe import keep_first
+from tillroll.operators.integrity import left_join_non_null
 from tillroll.operators.text_match import longest_leading_name
 from tillroll.functions.text import folded_name
 from tillroll.plans.cleaning import consolidate_brands
@@ -17,11 +18,11 @@ from tillroll.plans.data import ReceiptData
 
 
 def unmatched_items(data: ReceiptData) -> DataFrame:
-    """Items whose barcode is NULL or carried by no brand row."""
-    known = data.brands.where(F.col("barcode").isNotNull()).select("barcode").distinct()
-    no_code = data.items.where(F.col("barcode").isNull())
-    unknown = data.items.where(F.col("barcode").isNotNull()).join(known, "barcode", "left_anti")
-    return no_code.unionByName(unknown)
+    """Items whose barcode is NULL or carried by no brand row (one pass over
+    the items: a left join to the known barcodes, keeping rows that found
+    none)."""
+    known = data.brands.where(F.col("barcode").isNotNull()).select("barcode").distinct().withColumn("_known", F.lit(True))
+    return left_join_non_null(data.items, known, "barcode").where(F.col("_known").isNull()).drop("_known")
 
 
 def brand_from_description(data: ReceiptData, max_words: int = 4) -> DataFrame:
