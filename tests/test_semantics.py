@@ -5,7 +5,6 @@ import datetime as dt
 import decimal
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, bundle, date, lines, oid

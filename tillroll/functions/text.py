@@ -11,11 +11,6 @@ def words(c: Column) -> Column:
     return F.filter(F.split(c, r"\s+"), lambda w: w != F.lit(""))
 
 
-def folded_words(c: Column) -> Column:
-    """Lower-cased words joined by single spaces: the matching form of a name."""
-    return F.array_join(words(F.lower(c)), " ")
-
-
 def folded_name(c: Column) -> Column:
     """A name trimmed of surrounding white space and lower-cased."""
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
