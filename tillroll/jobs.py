@@ -401,3 +401,13 @@ def dq_negative_prices(spark: SparkSession, landing_dir: str) -> DataFrame:
 def dq_receipts_without_items(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Current receipts with a missing or empty item list."""
     return Q.receipts_without_items(_data(spark, landing_dir))
+
+
+def brand_share_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each consolidated brand's share of items and spend per scan month."""
+    return B.brand_share_by_month(_data(spark, landing_dir))
+
+
+def heavy_user_share(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The heaviest user's share of receipts per scan month."""
+    return S.heavy_user_share(_data(spark, landing_dir))

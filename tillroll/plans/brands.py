@@ -160,3 +160,26 @@ def category_spend(data: ReceiptData) -> DataFrame:
         F.count_distinct("brand_id").alias("brands"),
         money_sum(F.col("final_price")).alias("spend"),
     )
+
+
+def brand_share_by_month(data: ReceiptData) -> DataFrame:
+    """Per scan month and consolidated brand name: items, spend, and their
+    shares of all items and all item spend of that month (unmatched items
+    included in the totals).  Month totals are a grouped aggregate joined
+    back on the month, so no window holds a whole month."""
+    items = data.scanned_items.where(F.col("date_scanned").isNotNull()).select(
+        month_start(F.col("date_scanned")).alias("scan_month"), "barcode", "final_price"
+    )
+    totals = items.groupBy("scan_month").agg(
+        F.count(F.lit(1)).alias("_items"), F.sum("final_price").alias("_spend")
+    )
+    names = consolidate_brands(data.brands).where(F.col("name").isNotNull()).select("barcode", F.col("name").alias("brand_name"))
+    per_brand = items.where(F.col("barcode").isNotNull()).join(names, "barcode", "inner").groupBy("scan_month", "brand_name").agg(
+        F.count(F.lit(1)).alias("items"), money_sum(F.col("final_price")).alias("spend")
+    )
+    joined = per_brand.join(totals, "scan_month")
+    return joined.select(
+        "scan_month", "brand_name", "items", "spend",
+        F.try_divide(F.col("items").cast("double"), F.col("_items").cast("double")).alias("item_share"),
+        F.when(F.col("_spend") != 0, (F.col("spend") / F.col("_spend")).cast("double")).alias("spend_share"),
+    )

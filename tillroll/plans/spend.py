@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_start
 from tillroll.functions.numeric import mean_2dp, money_sum
 from tillroll.operators.outliers import exact_percentile
-from tillroll.operators.ranking import top_k
+from tillroll.operators.ranking import top_k, top_k_per_group
 from tillroll.plans.cleaning import dedupe_users
 from tillroll.plans.data import ReceiptData
 
@@ -128,3 +128,22 @@ def users_by_state_and_source(data: ReceiptData) -> DataFrame:
         F.coalesce(F.sum("_receipts"), F.lit(0)).cast("bigint").alias("receipts"),
         money_sum(F.col("_spend")).alias("spend"),
     )
+
+
+def heavy_user_share(data: ReceiptData) -> DataFrame:
+    """Per scan month: receipts with a user, the user with the most receipts
+    (ties: least id), that user's receipts and share.  Receipts are counted
+    per (month, user) first; ranking runs on those counts, spread over
+    sub-groups so a month with millions of users is ranked by many tasks."""
+    r = data.receipts.where(F.col("date_scanned").isNotNull() & F.col("user_id").isNotNull())
+    per_user = r.groupBy(month_start(F.col("date_scanned")).alias("scan_month"), "user_id").agg(
+        F.count(F.lit(1)).alias("user_receipts")
+    )
+    totals = per_user.groupBy("scan_month").agg(F.sum("user_receipts").cast("bigint").alias("receipts"))
+    top = top_k_per_group(
+        per_user, ["scan_month"], [F.col("user_receipts").desc(), F.col("user_id").asc()], 1, spread_by="user_id"
+    )
+    return top.join(totals, "scan_month").select(
+        "scan_month", "receipts", F.col("user_id").alias("top_user_id"), F.col("user_receipts").alias("top_user_receipts"),
+        (F.col("user_receipts") / F.col("receipts")).cast("double").alias("top_user_share"),
+    )
