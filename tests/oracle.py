@@ -1,4 +1,4 @@
-"""Compare a Spark result with the DuckDB reference SQL of the same query."""
+"""Compare a Spark result with the DuckDB SQL of the same query."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-from tillroll.plans.sql import reference_sql
+from tillroll.plans.sql import duckdb_sql
 from tillroll.schemas import LANDING_TABLES
 
 
@@ -52,12 +52,12 @@ def duckdb_rows(landing_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return rel.columns, rel.fetchall()
 
 
-def assert_matches_reference(df, landing_dir: str, name: str, ordered: bool = False) -> int:
-    cols, expected = duckdb_rows(landing_dir, reference_sql(name))
+def assert_matches_duckdb(df, landing_dir: str, name: str, ordered: bool = False) -> int:
+    cols, expected = duckdb_rows(landing_dir, duckdb_sql(name))
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = [tuple(_norm(v) for v in r) for r in df.collect()]
     exp = [tuple(_norm(v) for v in r) for r in expected]
-    assert len(got) == len(exp), f"{name}: {len(got)} rows, reference {len(exp)}"
+    assert len(got) == len(exp), f"{name}: {len(got)} rows, DuckDB {len(exp)}"
     if not ordered:
         got.sort(key=_sort_key)
         exp.sort(key=_sort_key)

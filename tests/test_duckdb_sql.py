@@ -1,11 +1,11 @@
-"""Every job with reference SQL returns what DuckDB computes from the same
+"""Every job with DuckDB SQL returns what DuckDB computes from the same
 landing tables (row count, column names and values, order aside)."""
 
 import pytest
 
 import tillroll.jobs as jobs
 import tillroll.plans.worksheet as worksheet
-from tests.oracle import assert_matches_reference
+from tests.oracle import assert_matches_duckdb
 from tillroll.plans.sql import available
 
 NAMES = [n for n in available() if hasattr(jobs, n) or hasattr(worksheet, n)]
@@ -16,6 +16,6 @@ def job(name):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, sf_small, name):
+def test_job_matches_duckdb_sql(spark, sf_small, name):
     df = job(name)(spark, sf_small)
-    assert_matches_reference(df, sf_small, name)
+    assert_matches_duckdb(df, sf_small, name)

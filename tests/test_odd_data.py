@@ -1,11 +1,11 @@
-"""The same reference comparisons over the small odd tables, which carry
+"""The same DuckDB comparisons over the small odd tables, which carry
 nulls, repeated rows and repeated keys."""
 
 import pytest
 
 import tillroll.jobs as jobs
 import tillroll.plans.worksheet as worksheet
-from tests.oracle import assert_matches_reference
+from tests.oracle import assert_matches_duckdb
 from tillroll.plans.sql import available
 
 NAMES = [n for n in available() if hasattr(jobs, n) or hasattr(worksheet, n)]
@@ -16,6 +16,6 @@ def job(name):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_job_matches_duckdb_sql_on_odd_rows(spark, odd_dir, name):
     df = job(name)(spark, odd_dir)
-    assert_matches_reference(df, odd_dir, name)
+    assert_matches_duckdb(df, odd_dir, name)

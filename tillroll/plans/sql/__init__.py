@@ -1,4 +1,4 @@
-"""Reference SQL: what each query returns, restated in DuckDB SQL over the
+"""DuckDB SQL: what each query returns, restated over the
 landing tables.  Tests run these against DuckDB and compare the results with
 the Spark jobs.  ``typed_tables.sql`` defines the typed tables once; each
 query file adds its own common table expressions and final SELECT."""
@@ -14,7 +14,7 @@ def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "typed_tables")
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """Complete DuckDB statement for query ``name``."""
     prelude = (_HERE / "typed_tables.sql").read_text()
     body = (_HERE / f"{name}.sql").read_text().strip()

@@ -1,5 +1,5 @@
 -- The four typed tables, restated in DuckDB SQL over the landing tables
--- user_docs, brand_docs and receipt_docs.  Each reference query appends its
+-- user_docs, brand_docs and receipt_docs.  Each query file appends its
 -- own common table expressions and final SELECT to this WITH list.
 WITH
 user_lines AS (
