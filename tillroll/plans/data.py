@@ -129,3 +129,15 @@ class StoredReceiptData(ReceiptData):
     def scanned_items(self) -> DataFrame:
         header = self.receipts.select("receipt_id", "date_scanned", "user_id", "rewards_receipt_status")
         return self.items.join(header, "receipt_id", "inner")
+
+    @property
+    def receipt_lines(self) -> DataFrame:
+        raise NotImplementedError(
+            "stored tables keep current receipts only; questions about receipt versions need the landing lines"
+        )
+
+    @property
+    def current(self) -> DataFrame:
+        raise NotImplementedError(
+            "stored tables keep receipts and items as separate tables; use receipts and items"
+        )
