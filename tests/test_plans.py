@@ -5,9 +5,10 @@ import inspect
 import pytest
 
 import tillroll.jobs as jobs
+import tillroll.plans.worksheet as worksheet
 
-JOBS = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-        if not n.startswith("_") and f.__module__ == jobs.__name__]
+JOBS = [f for module in (jobs, worksheet) for n, f in inspect.getmembers(module, inspect.isfunction)
+        if not n.startswith("_") and f.__module__ == module.__name__]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -16,11 +17,11 @@ def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_no_pair_joins_and_no_python(spark, sf_tiny, name):
-    plan = physical_plan(getattr(jobs, name)(spark, sf_tiny))
+@pytest.mark.parametrize("job", JOBS, ids=lambda f: f.__name__)
+def test_no_pair_joins_and_no_python(spark, sf_tiny, job):
+    plan = physical_plan(job(spark, sf_tiny))
     found = [op for op in FORBIDDEN if op in plan]
-    assert not found, f"{name} plans {found}"
+    assert not found, f"{job.__name__} plans {found}"
 
 
 def test_each_receipt_line_is_parsed_once(spark, sf_tiny):
