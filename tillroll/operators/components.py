@@ -14,23 +14,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.tables import work_dir
+from tillroll.sources.tables import checkpointed
 
 
 def connected_components(links: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """``links`` holds (node, key) pairs.  Returns one row per node with
     ``component`` = the least node id in its component."""
-    work_dir(links.sparkSession)  # makes sure a checkpoint folder is set
-    edges = links.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint(eager=True)
+    edges = checkpointed(links.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct())
     labels = edges.groupBy("node").agg(F.min("node").alias("label"))
     while True:
         per_key = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         per_node = edges.join(per_key, "key").groupBy("node").agg(F.min("key_label").alias("reached"))
-        updated = labels.join(per_node, "node").select(
+        updated = checkpointed(labels.join(per_node, "node").select(
             "node",
             F.least("label", "reached").alias("label"),
             (F.col("reached") < F.col("label")).alias("changed"),
-        ).checkpoint(eager=True)
+        ))
         labels = updated.select("node", "label")
         if updated.where("changed").isEmpty():
             break

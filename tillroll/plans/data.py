@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans import ingest
 from tillroll.schemas import ITEM_COLUMNS, RECEIPT_COLUMNS
 from tillroll.sources.landing import read_landing
-from tillroll.sources.tables import read_table, work_dir
+from tillroll.sources.tables import checkpointed, read_table
 
 
 class ReceiptData:
@@ -62,8 +62,7 @@ class ReceiptData:
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df
-        work_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return checkpointed(df)
 
     @cached_property
     def users(self) -> DataFrame:

@@ -20,7 +20,7 @@ from tillroll.plans.cleaning import consolidate_brands, dedupe_users
 from tillroll.plans.data import ReceiptData, StoredReceiptData
 from tillroll.plans.validation import quarantine
 from tillroll.schemas import ITEM_COLUMNS
-from tillroll.sources.tables import append_table, replace_table
+from tillroll.sources.tables import append_table, checkpointed, replace_table
 
 TYPED_TABLES = ("users", "brands", "receipts", "receipt_items", "quarantine")
 
@@ -34,7 +34,7 @@ def full_refresh(data: ReceiptData, warehouse: str) -> DataFrame:
     """
     spark = data.receipt_docs.sparkSession
     tables = {"user_docs": data.user_docs, "brand_docs": data.brand_docs, "receipt_docs": data.receipt_docs}
-    current = data.current.checkpoint(eager=True)
+    current = data.current if data.materialize else checkpointed(data.current)
     written = {
         "users": replace_table(data.users, f"{warehouse}/users"),
         "brands": replace_table(data.brands, f"{warehouse}/brands"),

@@ -12,6 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,21 @@ def work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, lineage cut.
+
+    Writing a checkpoint runs the plan once for the action and once more to
+    write the files; keeping the rows cached while that happens makes the
+    second pass read the cache.  The cache is released once the files exist.
+    """
+    work_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def warehouse_dir(spark: SparkSession, name: str = "warehouse") -> str:
     """Folder holding the typed tables that jobs write."""
     return f"{work_dir(spark)}/tillroll/{name}"
