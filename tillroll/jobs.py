@@ -263,106 +263,132 @@ def consolidate_brands(spark: SparkSession, landing_dir: str) -> DataFrame:
 # Quality ----------------------------------------------------------------
 
 def dq_users_missing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Null profile of five user columns: rows, non-null and missing counts."""
     return Q.users_missing(_data(spark, landing_dir))
 
 
 def dq_users_duplicate_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Share of user ids carrying a repeated (user id, creation time) pair."""
     return Q.users_duplicate_rate(_data(spark, landing_dir))
 
 
 def dq_brands_missing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Null profile of all nine brand columns."""
     return Q.brands_missing(_data(spark, landing_dir))
 
 
 def dq_category_code_null_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Fraction of brand rows without a category code."""
     return Q.category_code_null_rate(_data(spark, landing_dir))
 
 
 def dq_duplicate_barcodes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Barcodes on more than one brand row, with their row counts."""
     return Q.duplicate_barcodes(_data(spark, landing_dir))
 
 
 def dq_duplicate_barcode_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Full brand rows whose barcode is shared with another row."""
     return Q.duplicate_barcode_rows(_data(spark, landing_dir))
 
 
 def dq_receipts_completeness(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Receipt rows, distinct ids, missing status, and missing counts or totals where they are due."""
     return Q.receipts_completeness(_data(spark, landing_dir))
 
 
 def dq_item_count_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Receipts above the exact 99th percentile of item count, largest first."""
     return Q.item_count_outliers(_data(spark, landing_dir))
 
 
 def dq_total_spent_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Receipts above the exact 99th percentile of total spent, largest first."""
     return Q.total_spent_outliers(_data(spark, landing_dir))
 
 
 def dq_orphan_users(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Receipt user ids that no users row carries (NULL reported once)."""
     return Q.orphan_users(_data(spark, landing_dir))
 
 
 def dq_items_missing_barcode(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Items without a barcode, and all items."""
     return Q.items_missing_barcode(_data(spark, landing_dir))
 
 
 def dq_blank_items(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Items with no barcode, no description and no prices."""
     return Q.blank_items(_data(spark, landing_dir))
 
 
 def dq_reconcile_spend(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Receipts whose total spent differs from their items' summed final prices."""
     return Q.reconcile_spend(_data(spark, landing_dir))
 
 
 def dq_reconcile_item_count(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Receipts whose item count differs from their items' summed quantities."""
     return Q.reconcile_item_count(_data(spark, landing_dir))
 
 
 def dq_unmatched_barcode_items(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Items whose barcode matches no brand row."""
     return Q.unmatched_barcode_items(_data(spark, landing_dir))
 
 
 def dq_placeholder_barcodes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Items and receipts on stand-in barcodes or described as not found."""
     return Q.placeholder_barcodes(_data(spark, landing_dir))
 
 
 def dq_barcode_format(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Numeric, other and missing barcodes in the brands and items tables."""
     return Q.barcode_format(_data(spark, landing_dir))
 
 
 def dq_description_case(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Item descriptions that differ only in capitalisation."""
     return Q.description_case(_data(spark, landing_dir))
 
 
 def dq_outlier_alignment(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Outlier receipts labelled as extreme in item count, spend or both."""
     return Q.outlier_alignment(_shared(spark, landing_dir))
 
 
 def dq_brand_coverage(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Items matched to a brand, unmatched, or without barcode, with shares."""
     return Q.brand_coverage(_data(spark, landing_dir))
 
 
 def dq_null_profile_receipts_items(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Null profile of every receipts and items column, one row per column."""
     return Q.null_profile_receipts_items(_data(spark, landing_dir))
 
 
 def dq_receipt_versions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Receipts landed in several versions, with first and final status."""
     return Q.receipt_version_history(_data(spark, landing_dir))
 
 
 def dq_receipts_before_signup(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Receipts scanned before their user's account was created."""
     return Q.receipts_before_signup(_data(spark, landing_dir))
 
 
 def dq_receipt_date_order(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Receipts whose dates are out of order, one flag per rule."""
     return Q.receipt_date_order(_data(spark, landing_dir))
 
 
 def dq_user_flagged_price_diff(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Items whose user-flagged price differs from the final price."""
     return Q.user_flagged_price_diff(_data(spark, landing_dir))
 
 
 def status_transitions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Status changes between consecutive versions of each receipt."""
     return Q.status_transitions(_data(spark, landing_dir))
 
 
