@@ -31,31 +31,38 @@ ITEM_OUTPUT = ["receipt_id", "item_index", *ITEM_COLUMNS]
 
 
 def users_missing(data: ReceiptData) -> DataFrame:
+    """Null profile of five user columns."""
     return null_profile(data.users, PROFILED_USER_COLUMNS)
 
 
 def users_duplicate_rate(data: ReceiptData) -> DataFrame:
+    """Share of user ids with a repeated (user id, creation time) pair."""
     return duplicate_rate(data.users, "user_id", ["user_id", "created_date"])
 
 
 def brands_missing(data: ReceiptData) -> DataFrame:
+    """Null profile of the nine brand columns."""
     return null_profile(data.brands, BRAND_COLUMNS)
 
 
 def category_code_null_rate(data: ReceiptData) -> DataFrame:
+    """Fraction of brand rows without a category code (NULL for no rows)."""
     b = data.brands
     return b.agg(ratio(F.count_if(F.col("category_code").isNull()), F.count(F.lit(1))).alias("pct"))
 
 
 def duplicate_barcodes(data: ReceiptData) -> DataFrame:
+    """Barcodes (NULL is one) carried by more than one brand row."""
     return duplicate_keys(data.brands, ["barcode"], "cnt")
 
 
 def duplicate_barcode_rows(data: ReceiptData) -> DataFrame:
+    """Brand rows whose non-null barcode is shared, with their line."""
     return rows_with_shared_key(data.brands, "barcode").select(*BRAND_COLUMNS, *LINE_KEY)
 
 
 def receipts_completeness(data: ReceiptData, exempt: Sequence[str] = EXEMPT_STATUSES) -> DataFrame:
+    """Rows, distinct ids, missing status, and missing counts or totals outside the exempt statuses."""
     status = F.col("rewards_receipt_status")
     counted = status.isNotNull() & ~status.isin(*exempt)
     return data.receipts.agg(
@@ -68,20 +75,24 @@ def receipts_completeness(data: ReceiptData, exempt: Sequence[str] = EXEMPT_STAT
 
 
 def item_count_outliers(data: ReceiptData, p: float = 0.99) -> DataFrame:
+    """Receipts strictly above the exact ``p`` percentile of item count, largest first."""
     out = above_exact_percentile(data.receipts, "purchased_item_count", p)
     return out.orderBy(F.col("purchased_item_count").desc(), F.col("receipt_id")).select(*RECEIPT_COLUMNS)
 
 
 def total_spent_outliers(data: ReceiptData, p: float = 0.99) -> DataFrame:
+    """Receipts strictly above the exact ``p`` percentile of total spent, largest first."""
     out = above_exact_percentile(data.receipts, "total_spent", p)
     return out.orderBy(F.col("total_spent").desc(), F.col("receipt_id")).select(*RECEIPT_COLUMNS)
 
 
 def orphan_users(data: ReceiptData) -> DataFrame:
+    """Distinct receipt user ids absent from users; a NULL id is reported once."""
     return orphan_keys(data.receipts, data.users, "user_id")
 
 
 def items_missing_barcode(data: ReceiptData) -> DataFrame:
+    """Items without a barcode, and all items."""
     return data.items.agg(
         F.count_if(F.col("barcode").isNull()).alias("missing_barcode"),
         F.count(F.lit(1)).alias("total_items"),
@@ -89,6 +100,7 @@ def items_missing_barcode(data: ReceiptData) -> DataFrame:
 
 
 def blank_items(data: ReceiptData) -> DataFrame:
+    """Items whose barcode, description and both prices are all NULL."""
     i = data.items
     blank = (
         F.col("barcode").isNull()
@@ -100,14 +112,17 @@ def blank_items(data: ReceiptData) -> DataFrame:
 
 
 def reconcile_spend(data: ReceiptData) -> DataFrame:
+    """Receipts whose total differs from their items' summed final prices."""
     return reconcile(data.receipts, data.items, "receipt_id", "total_spent", "final_price", "all_spent", MONEY_SUM.simpleString())
 
 
 def reconcile_item_count(data: ReceiptData) -> DataFrame:
+    """Receipts whose item count differs from their items' summed quantities."""
     return reconcile(data.receipts, data.items, "receipt_id", "purchased_item_count", "quantity_purchased", "total_counts")
 
 
 def unmatched_barcode_items(data: ReceiptData) -> DataFrame:
+    """Items with a non-null barcode that no brand row carries."""
     return orphan_rows(data.items, data.brands, "barcode").select(*ITEM_OUTPUT)
 
 
@@ -116,6 +131,7 @@ def placeholder_barcodes(
     codes: Sequence[str] = PLACEHOLDER_BARCODES,
     label: str = NOT_FOUND_DESCRIPTION,
 ) -> DataFrame:
+    """Items and receipts per stand-in barcode or not-found description."""
     i = data.items
     standin = F.col("barcode").isin(*codes) | (folded_name(F.col("description")) == F.lit(label))
     return i.where(standin).groupBy("barcode").agg(
@@ -125,6 +141,7 @@ def placeholder_barcodes(
 
 
 def barcode_kind(c) -> F.Column:
+    """'null', 'numeric' (ASCII digits only) or 'other'."""
     return (
         F.when(c.isNull(), F.lit("null"))
         .when(c.rlike("^[0-9]+$"), F.lit("numeric"))
@@ -133,6 +150,7 @@ def barcode_kind(c) -> F.Column:
 
 
 def barcode_format(data: ReceiptData) -> DataFrame:
+    """Rows and distinct barcodes per table and barcode kind."""
     def profile(df: DataFrame, table: str) -> DataFrame:
         return df.groupBy(F.lit(table).alias("table_name"), barcode_kind(F.col("barcode")).alias("kind")).agg(
             F.count(F.lit(1)).alias("rows"),
@@ -143,6 +161,7 @@ def barcode_format(data: ReceiptData) -> DataFrame:
 
 
 def description_case(data: ReceiptData) -> DataFrame:
+    """Lower-cased descriptions that group two or more distinct spellings."""
     d = data.items.where(F.col("description").isNotNull())
     grouped = d.groupBy(F.lower(F.col("description")).alias("description_lower")).agg(
         F.count_distinct("description").alias("variants"),
@@ -152,6 +171,7 @@ def description_case(data: ReceiptData) -> DataFrame:
 
 
 def outlier_alignment(data: ReceiptData, p: float = 0.99) -> DataFrame:
+    """Receipts above either exact percentile, labelled count, spend or both."""
     r = data.receipts
     pc = threshold(r, exact_percentile(F.col("purchased_item_count"), p))
     ps = threshold(r, exact_percentile(F.col("total_spent"), p))
@@ -166,6 +186,7 @@ def outlier_alignment(data: ReceiptData, p: float = 0.99) -> DataFrame:
 
 
 def brand_coverage(data: ReceiptData) -> DataFrame:
+    """Items per coverage class with their share and distinct barcodes."""
     items = data.items.select("barcode")
     classified = classify_by_key(items, data.brands, "barcode", ("no_barcode", "matched", "unmatched"))
     total = threshold(data.items, F.count(F.lit(1)))
@@ -177,6 +198,7 @@ def brand_coverage(data: ReceiptData) -> DataFrame:
 
 
 def null_profile_receipts_items(data: ReceiptData) -> DataFrame:
+    """One null-profile row per receipts and items column."""
     return null_profile_long(data.receipts, "receipts", RECEIPT_COLUMNS).unionByName(
         null_profile_long(data.items, "receipt_items", ITEM_COLUMNS)
     )
@@ -201,6 +223,7 @@ def receipt_version_history(data: ReceiptData) -> DataFrame:
 
 
 def receipts_before_signup(data: ReceiptData) -> DataFrame:
+    """Receipts scanned before the calendar day their user was created."""
     users = dedupe_users(data.users).where(F.col("created_date").isNotNull()).select(
         "user_id", F.col("created_date").alias("user_created_date")
     )
@@ -216,6 +239,7 @@ def receipts_before_signup(data: ReceiptData) -> DataFrame:
 
 
 def receipt_date_order(data: ReceiptData) -> DataFrame:
+    """Receipts breaking at least one date-order rule, one flag per rule."""
     def rule(cond) -> F.Column:
         return F.coalesce(cond, F.lit(False))
 
@@ -233,6 +257,7 @@ def receipt_date_order(data: ReceiptData) -> DataFrame:
 
 
 def user_flagged_price_diff(data: ReceiptData) -> DataFrame:
+    """Items whose user-flagged price differs from the final price."""
     i = data.items.where(
         F.col("user_flagged_price").isNotNull() & F.col("final_price").isNotNull()
         & (F.col("user_flagged_price") != F.col("final_price"))
