@@ -32,7 +32,7 @@ from tillroll.llm.common import read_table, text_slices
 SPACE = "▁"  # the vocabulary's visible space
 NEVER = np.int32(2**31 - 1)  # the rank of a pair that forms no piece
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
-CACHED_WORDS, CACHED_LENGTH = 1_000_000, 40  # words a worker keeps, and the longest of them
+CACHED_WORDS, CACHED_LENGTH = 600_000, 40  # words a worker keeps, and the longest of them
 
 
 def merged(text: str, scores: dict[str, float]) -> list[str]:
