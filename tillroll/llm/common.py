@@ -50,10 +50,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], small: int = 10_000
 
     if table.limit(small + 1).count() <= small:
         return rows.join(F.broadcast(table), same(table), "left").select(*rows.columns, *added)
-    counts = rows.groupBy(*[F.col(c).alias(name) for c, name in names.items()]).count()
+    counts = rows.groupBy(*[F.col(c).alias(f"_hot_{c}") for c in on]).count()
     hot = stored(counts.where(F.col("count") > rows.count() / 1000).drop("count"), "hot-keys")
-    hot_keys = [hot[name].eqNullSafe(table[name]) for name in names.values()]
-    hot_table = hot.join(table, hot_keys, "left").select(*hot.columns, *added)
+    hot_keys = [hot[f"_hot_{c}"].eqNullSafe(table[name]) for c, name in names.items()]
+    hot_table = hot.join(table, hot_keys, "left").select(*[F.col(f"_hot_{c}").alias(name) for c, name in names.items()], *added)
+    hot = hot.toDF(*names.values())
     spread = rows.join(F.broadcast(hot_table), same(hot_table), "inner").select(*rows.columns, *added)
     others = rows.join(F.broadcast(hot), same(hot), "left_anti")
     return spread.unionByName(others.join(table, same(table), "left").select(*rows.columns, *added))
