@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Epoch milliseconds of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def from_epoch_ms(ms: Column) -> Column:
-    """Epoch milliseconds to a zoneless timestamp on the UTC clock."""
+    """Epoch milliseconds to a zoneless timestamp on the UTC clock; NULL
+    outside the years 1 to 9999."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("MILLISECOND", ms, epoch)
+    return F.when(ms.between(FIRST_MS, LAST_MS), F.timestamp_add("MILLISECOND", ms, epoch))
 
 
 def month_start(c: Column) -> Column:

@@ -1,11 +1,11 @@
 """Reading typed values out of raw JSON lines.
 
 A landed line is parsed once into a variant.  The line is wrapped as
-``[<line>,0]`` before parsing: Spark's parser stops after the first complete
+``[<line>,<hash of the line>]`` before parsing: Spark's parser stops after the first complete
 value, so the wrapper is what lets us tell "exactly one JSON object" apart
 from a line holding two concatenated objects or trailing garbage.  A valid
-line parses to a two-element array whose second element is the ``0`` we
-appended; the document itself is element ``$[0]``.
+line parses to a two-element array whose second element is the hash we
+appended, which no line holds by chance; the document itself is element ``$[0]``.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ def json_path(*keys: str, root: str = DOC) -> str:
 
 
 def parse_line(doc: Column) -> Column:
-    """Parse a raw line into the ``[document, 0]`` variant (NULL if not JSON)."""
-    return F.try_parse_json(F.concat(F.lit("["), doc, F.lit(",0]")))
+    """Parse a raw line into the ``[document, hash]`` variant (NULL if not JSON)."""
+    return F.try_parse_json(F.concat(F.lit("["), doc, F.lit(","), F.xxhash64(doc).cast("string"), F.lit("]")))
 
 
 def line_kind(doc: Column, parsed: Column) -> Column:
@@ -39,7 +39,7 @@ def line_kind(doc: Column, parsed: Column) -> Column:
     one_object = (
         parsed.isNotNull()
         & doc.rlike(r"^\s*\{")
-        & (F.try_variant_get(parsed, "$[1]", "int") == F.lit(0))
+        & (F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(doc))
         & F.try_variant_get(parsed, "$[2]", "variant").isNull()
     )
     return (

@@ -33,8 +33,8 @@ VERSION_KEY = ["modify_ms", "loaded_at", "src_file", "line_no"]
 RAW_DDL = {
     "text": "string",
     "flag": "variant",
-    "money": "decimal(18,2)",
-    "count": "bigint",
+    "money": "string",
+    "count": "string",
     "timestamp": "bigint",
     "date": "bigint",
 }
@@ -75,6 +75,10 @@ def typed(raw: Column, field: Field) -> Column:
     if kind == "flag":
         token = F.to_json(col)
         col = F.when(token == "true", F.lit(True)).when(token == "false", F.lit(False))
+    elif kind == "money":
+        col = col.try_cast("decimal(18,2)")
+    elif kind == "count":
+        col = col.try_cast("decimal(38,18)").try_cast("bigint")
     elif kind == "timestamp":
         col = from_epoch_ms(col)
     elif kind == "date":
@@ -162,9 +166,10 @@ def parse_receipt_lines(receipt_docs: DataFrame) -> DataFrame:
 
 
 def receipt_versions(receipt_lines: DataFrame) -> DataFrame:
-    """Typed receipt headers, one row per valid line (all versions)."""
-    headers = receipt_lines.select(*LINE_KEY, "loaded_at", *RECEIPT_COLUMNS)
-    return drop_landing_repeats(headers)
+    """Typed receipt headers, one row per valid line (all versions).  A line
+    that landed again later counts once, with its first landing time."""
+    headers = receipt_lines.groupBy(*LINE_KEY, *RECEIPT_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
+    return headers.select(*LINE_KEY, "loaded_at", *RECEIPT_COLUMNS)
 
 
 def receipt_line_items(receipt_lines: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ def barcode_kind(c) -> F.Column:
     """'null', 'numeric' (ASCII digits only) or 'other'."""
     return (
         F.when(c.isNull(), F.lit("null"))
-        .when(c.rlike("^[0-9]+$"), F.lit("numeric"))
+        .when(c.rlike(r"\A[0-9]+\z"), F.lit("numeric"))
         .otherwise(F.lit("other"))
     )
 

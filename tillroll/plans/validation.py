@@ -88,7 +88,10 @@ def duplicate_lines(tables: dict[str, DataFrame]) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_lines"),
         F.count_distinct("digest").alias("_texts"),
     )
-    return per_table.select(
+    names = F.explode(F.array(*[F.lit(name) for name in tables])).alias("table_name")
+    every = stacked.sparkSession.range(1).select(names)  # an empty table has a row too
+    counts = every.join(per_table, "table_name", "left").na.fill(0)
+    return counts.select(
         "table_name", "rows", "distinct_lines",
         (F.col("rows") - F.col("distinct_lines")).alias("repeated_rows"),
         (F.col("distinct_lines") - F.col("_texts")).alias("repeated_docs"),
