@@ -27,17 +27,16 @@ def components(edges: DataFrame) -> DataFrame:
 
     Each round turns the graph into flatter stars without changing what is
     connected, and writes them to the shared folder; the number of rounds grows
-    with the logarithm of the longest chain.  It ends when a round changes
-    nothing.
+    with the logarithm of the longest chain.  It ends when every node has one
+    edge and leads to a node that leads nowhere.
     """
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
     while True:
         edges = stored(_towards_least(_towards_least(edges, larger=True), larger=False), "component-edges")
-        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
-        if now == before:
+        count, nodes = edges.agg(F.count(F.lit(1)), F.count_distinct("a")).first()
+        leading = edges.select(F.col("a").alias("node"))
+        if count == nodes and edges.join(leading, F.col("b") == F.col("node"), "left_semi").isEmpty():
             break
-        before = now
     members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return members.union(roots)

@@ -212,8 +212,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         else:
             pairs = remaining_pairs(docs, placed, known, percent)
         found = confirmed(docs, pairs.select("a", "b"), percent)
-        links = found if links is None else links.union(found)
-        joined = stored(components(links), "near-components")
+        joined = stored(components(found if links is None else links.union(found)), "near-components")
+        links = joined.where("node != component").toDF("a", "b")  # as good as all links so far
         part = F.coalesce("component", "doc_id").alias("part")
         placed = placed.drop("part").join(joined, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", part)
     return members.join(joined, members["first"] == joined["node"], "left").select(
