@@ -6,6 +6,7 @@ import pytest
 
 import tillroll.jobs as jobs
 import tillroll.plans.worksheet as worksheet
+from tillroll.plans.data import ReceiptData
 
 JOBS = [f for module in (jobs, worksheet) for n, f in inspect.getmembers(module, inspect.isfunction)
         if not n.startswith("_") and f.__module__ == module.__name__]
@@ -25,10 +26,16 @@ def test_no_pair_joins_and_no_python(spark, sf_tiny, job):
 
 
 def test_each_receipt_line_is_parsed_once(spark, sf_tiny):
-    plan = physical_plan(jobs.merge_receipt_versions(spark, sf_tiny))
+    plan = physical_plan(ReceiptData.from_landing(spark, sf_tiny).receipts)
     assert plan.count("parseJson") == 1
 
 
+def test_reconciliation_parses_once_and_joins_nothing(spark, sf_tiny):
+    plan = physical_plan(jobs.dq_reconcile_spend(spark, sf_tiny))
+    assert plan.count("parseJson") == 1
+    assert "Join" not in plan
+
+
 def test_results_do_not_depend_on_partition_count(spark, sf_tiny):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:

@@ -244,3 +244,22 @@ def test_empty_tables(spark):
     assert Q.category_code_null_rate(data).first()["pct"] is None
     assert Q.users_duplicate_rate(data).first()["duplicated_pct"] is None
     assert B.top_brands(data).count() == 0
+
+
+def test_inflated_totals(spark):
+    receipts = [receipt("exact", "u", MAR, [{"finalPrice": "1.50"}, {"finalPrice": "1"}], totalSpent="5.00"),
+                receipt("above", "u", MAR, [{"finalPrice": "1.50"}, {"finalPrice": "1"}], totalSpent="7.50"),
+                receipt("free", "u", MAR, [{"finalPrice": "0"}], totalSpent="1"),
+                receipt("unpriced", "u", MAR, [{"barcode": "x"}], totalSpent="9"),
+                receipt("untotalled", "u", MAR, [{"finalPrice": "1"}])]
+    found = Q.inflated_totals(bundle(spark, receipts=receipts)).collect()
+    assert {(r.receipt_id, r.item_total, r.ratio) for r in found} == {("above", D2("2.50"), 3.0), ("free", D2("0.00"), None)}
+
+
+def test_description_variants_ignore_case_and_spacing(spark):
+    items = [{"barcode": "a", "description": "Oat  Milk"}, {"barcode": "a", "description": "\u00a0oat milk "},
+             {"barcode": "b", "description": "Oat Milk"}, {"barcode": "b", "description": "Rye Bread"},
+             {"barcode": "b", "description": " "}, {"barcode": "b"},
+             {"description": "x"}, {"description": "y"}]
+    found = Q.description_variants(bundle(spark, receipts=[receipt("r", "u", MAR, items)])).collect()
+    assert [tuple(r) for r in found] == [("b", 2, 4, 2, 1)]

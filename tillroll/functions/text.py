@@ -14,3 +14,9 @@ def words(c: Column) -> Column:
 def folded_name(c: Column) -> Column:
     """A name trimmed of surrounding white space and lower-cased."""
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+
+
+def spaced_once(c: Column) -> Column:
+    """Text without white space (of any script) at its ends and with one space
+    for each run inside; NULL when nothing is left."""
+    return F.nullif(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")), F.lit(""))

@@ -47,21 +47,28 @@ def _write(df: DataFrame, spark: SparkSession, landing_dir: str, name: str) -> D
     return replace_table(df, _table(spark, landing_dir, name)).select(*df.columns)
 
 
+def _load(df: DataFrame, spark: SparkSession, landing_dir: str, export: str, name: str) -> DataFrame:
+    """Replace typed table ``name``, and beside it the quarantine of lines in
+    its export that are not one JSON object."""
+    _write(V.quarantine({export: read_landing(spark, landing_dir, export)}), spark, landing_dir, f"{name}_quarantine")
+    return _write(df, spark, landing_dir, name)
+
+
 # Typed tables -----------------------------------------------------------
 
 def ingest_users(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write the typed users table (one row per valid line) and return it."""
-    return _write(_data(spark, landing_dir).users, spark, landing_dir, "users")
+    return _load(_data(spark, landing_dir).users, spark, landing_dir, "user_docs", "users")
 
 
 def ingest_brands(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write the typed brands table (one row per valid line) and return it."""
-    return _write(_data(spark, landing_dir).brands, spark, landing_dir, "brands")
+    return _load(_data(spark, landing_dir).brands, spark, landing_dir, "brand_docs", "brands")
 
 
 def ingest_receipts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write typed receipt headers, one row per valid line (all versions)."""
-    return _write(_data(spark, landing_dir).receipt_versions, spark, landing_dir, "receipt_versions")
+    return _load(_data(spark, landing_dir).receipt_versions, spark, landing_dir, "receipt_docs", "receipt_versions")
 
 
 def ingest_receipt_items(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -71,8 +78,9 @@ def ingest_receipt_items(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def merge_receipt_versions(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Current receipts: the newest version of each receipt id."""
-    return _data(spark, landing_dir).receipts
+    """Merge the landed versions into the stored current receipts: the newest
+    version of each receipt id."""
+    return W.merge_receipts(_data(spark, landing_dir), _table(spark, landing_dir, "current_receipts"))
 
 
 def current_receipt_items(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -332,6 +340,16 @@ def dq_reconcile_item_count(spark: SparkSession, landing_dir: str) -> DataFrame:
     return Q.reconcile_item_count(_data(spark, landing_dir))
 
 
+def dq_receipts_inflated_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Receipts whose total is more than twice what their items cost."""
+    return Q.inflated_totals(_data(spark, landing_dir))
+
+
+def description_variants_by_barcode(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Barcodes whose items are described in several different ways."""
+    return Q.description_variants(_data(spark, landing_dir))
+
+
 def dq_unmatched_barcode_items(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Items whose barcode matches no brand row."""
     return Q.unmatched_barcode_items(_data(spark, landing_dir))

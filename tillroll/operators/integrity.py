@@ -39,24 +39,12 @@ def left_join_non_null(left: DataFrame, right: DataFrame, key: str, spread: int
     return joined.select(*left.columns, *[c for c in right.columns if c != key])
 
 
-def reconcile(
-    parent: DataFrame,
-    child: DataFrame,
-    key: str,
-    total: str,
-    part: str,
-    rolled: str,
-    out_type: str | None = None,
-) -> DataFrame:
-    """Parents whose ``total`` differs from the sum of their children's
-    ``part`` (NULL sums skip).  Children are summed per key before the join,
-    so the join sees one row per parent; parents without children are not
-    reported."""
-    sums = child.groupBy(key).agg(F.sum(part).alias(rolled))
-    if out_type:
-        sums = sums.withColumn(rolled, F.col(rolled).cast(out_type))
-    joined = parent.select(key, total).join(sums, key, "inner")
-    return joined.where(F.col(total).isNotNull() & F.col(rolled).isNotNull() & (F.col(total) != F.col(rolled)))
+def reconcile(lines: DataFrame, key: str, total: str, part: str, rolled: str, out_type: str | None = None) -> DataFrame:
+    """Keys whose ``total``, which each of their lines carries, differs from the
+    sum of the lines' ``part``.  A NULL total or sum has nothing to compare."""
+    summed = F.sum(part).cast(out_type) if out_type else F.sum(part)
+    sums = lines.groupBy(key).agg(F.max(total).alias(total), summed.alias(rolled))
+    return sums.where(F.col(total) != F.col(rolled))
 
 
 def classify_by_key(child: DataFrame, parent: DataFrame, key: str, classes: Sequence[str] = ("no_key", "matched", "unmatched")) -> DataFrame:

@@ -94,7 +94,11 @@ class ReceiptData:
 
     @cached_property
     def scanned_items(self) -> DataFrame:
-        return ingest.flatten_items(self.current, "date_scanned", "user_id", "rewards_receipt_status")
+        return self.items_with("date_scanned", "user_id", "rewards_receipt_status")
+
+    def items_with(self, *header: str) -> DataFrame:
+        """``items`` with these columns of their receipt."""
+        return ingest.flatten_items(self.current, *header)
 
 
 class StoredReceiptData(ReceiptData):
@@ -124,10 +128,8 @@ class StoredReceiptData(ReceiptData):
     def items(self) -> DataFrame:
         return self._table("receipt_items").select("receipt_id", "item_index", *ITEM_COLUMNS)
 
-    @cached_property
-    def scanned_items(self) -> DataFrame:
-        header = self.receipts.select("receipt_id", "date_scanned", "user_id", "rewards_receipt_status")
-        return self.items.join(header, "receipt_id", "inner")
+    def items_with(self, *header: str) -> DataFrame:
+        return self.items.join(self.receipts.select("receipt_id", *header), "receipt_id", "inner")
 
     @property
     def receipt_lines(self) -> DataFrame:

@@ -2,18 +2,19 @@
 
 Each check is one declarative plan: profiles are single-pass aggregates,
 duplicate checks are grouped counts, integrity checks are anti joins,
-reconciliations aggregate the lines per receipt before joining the header,
+reconciliations sum the lines per receipt, which carry its header totals,
 and outlier thresholds are one-row aggregates used as scalar subqueries.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import folded_name
+from tillroll.functions.text import folded_name, spaced_once
 from tillroll.operators.duplicates import duplicate_keys, duplicate_rate, rows_with_shared_key
 from tillroll.operators.integrity import classify_by_key, orphan_keys, orphan_rows, reconcile
 from tillroll.operators.outliers import above_approx_percentile, above_exact_percentile, exact_percentile, threshold
@@ -113,12 +114,40 @@ def blank_items(data: ReceiptData) -> DataFrame:
 
 def reconcile_spend(data: ReceiptData) -> DataFrame:
     """Receipts whose total differs from their items' summed final prices."""
-    return reconcile(data.receipts, data.items, "receipt_id", "total_spent", "final_price", "all_spent", MONEY_SUM.simpleString())
+    return reconcile(data.items_with("total_spent"), "receipt_id", "total_spent", "final_price", "all_spent", MONEY_SUM.simpleString())
 
 
 def reconcile_item_count(data: ReceiptData) -> DataFrame:
     """Receipts whose item count differs from their items' summed quantities."""
-    return reconcile(data.receipts, data.items, "receipt_id", "purchased_item_count", "quantity_purchased", "total_counts")
+    return reconcile(data.items_with("purchased_item_count"), "receipt_id", "purchased_item_count", "quantity_purchased", "total_counts")
+
+
+def inflated_totals(data: ReceiptData, factor: float = 2) -> DataFrame:
+    """Receipts whose total is above ``factor`` times their items' summed final
+    prices, which rounding cannot explain.  ``ratio`` is NULL where the items
+    sum to nothing or less; receipts without a total or any price are left out."""
+    sums = data.items_with("total_spent").groupBy("receipt_id").agg(
+        F.max("total_spent").alias("total_spent"), F.sum("final_price").cast(MONEY_SUM).alias("item_total")
+    )
+    total, items = F.col("total_spent"), F.col("item_total")
+    above = sums.where((total > 0) & (total > F.lit(Decimal(str(factor))) * items))
+    return above.withColumn("ratio", F.when(items > 0, total.cast("double") / items.cast("double")))
+
+
+def description_variants(data: ReceiptData) -> DataFrame:
+    """Barcodes described in two or more ways that differ beyond case and
+    spacing, a sign of wrong or reused barcodes."""
+    described = data.items.where("barcode is not null").withColumn("description", spaced_once(F.lower("description")))
+    return (
+        described.groupBy("barcode")
+        .agg(
+            F.count_distinct("description").alias("variants"),
+            F.count(F.lit(1)).alias("items"),
+            F.count("description").alias("described_items"),
+            F.count_distinct("receipt_id").alias("receipts"),
+        )
+        .where("variants > 1")
+    )
 
 
 def unmatched_barcode_items(data: ReceiptData) -> DataFrame:

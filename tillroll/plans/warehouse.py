@@ -19,8 +19,8 @@ from tillroll.plans import ingest
 from tillroll.plans.cleaning import consolidate_brands, dedupe_users
 from tillroll.plans.data import ReceiptData, StoredReceiptData
 from tillroll.plans.validation import quarantine
-from tillroll.schemas import ITEM_COLUMNS
-from tillroll.sources.tables import append_table, checkpointed, replace_table
+from tillroll.schemas import ITEM_COLUMNS, RECEIPT_COLUMNS
+from tillroll.sources.tables import append_table, checkpointed, read_table, replace_table, table_exists
 
 TYPED_TABLES = ("users", "brands", "receipts", "receipt_items", "quarantine")
 
@@ -48,6 +48,20 @@ def full_refresh(data: ReceiptData, warehouse: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def merge_receipts(data: ReceiptData, path: str) -> DataFrame:
+    """Merge landed receipt versions into the current receipts stored at
+    ``path`` and return them: one row per receipt id, the newest version wins.
+
+    The table keeps what orders the versions, so batches may come in any order
+    and a rerun changes nothing.
+    """
+    versions = data.receipt_lines.select(*ingest.VERSION_KEY, *RECEIPT_COLUMNS)
+    spark = versions.sparkSession
+    if table_exists(spark, path):
+        versions = versions.unionByName(read_table(spark, path))
+    return replace_table(ingest.current_versions(versions), path).select(*RECEIPT_COLUMNS)
+
+
 def enriched_items(data: ReceiptData) -> DataFrame:
     """Each current item with its receipt, user and consolidated brand
     attributes.  Both dimensions hold one row per key, so item rows never

@@ -383,9 +383,13 @@ def average_spend_by_state(spark: SparkSession, landing_dir: str) -> DataFrame:
 def receipt_item_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per receipt with items: header total minus the sum of item prices, and
     the share of the item count its lines account for."""
-    data = _data(spark, landing_dir)
-    sums = data.items.groupBy("receipt_id").agg(F.sum("final_price").alias("line_total"), F.sum("quantity_purchased").alias("qty"))
-    r = data.receipts.join(sums, "receipt_id", "inner")
+    items = _data(spark, landing_dir).items_with("total_spent", "purchased_item_count")
+    r = items.groupBy("receipt_id").agg(
+        F.max("total_spent").alias("total_spent"),
+        F.max("purchased_item_count").alias("purchased_item_count"),
+        F.sum("final_price").alias("line_total"),
+        F.sum("quantity_purchased").alias("qty"),
+    )
     return r.select(
         "receipt_id",
         (F.col("total_spent") - F.col("line_total")).alias("spend_gap"),

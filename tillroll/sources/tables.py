@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -77,28 +79,46 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Create or replace the table at ``path``: a rerun starts clean."""
-    writer = df.write.mode("overwrite").format("parquet")
+    """Make ``df`` the content of the table at ``path`` and return it.
+
+    Each write gets a folder of its own under ``path``/data.  A row added to
+    ``path``/versions once the folder is complete makes it the current one, so
+    a failed write leaves the table as it was, a rerun starts clean, and results
+    that still read earlier content stay valid.  Earlier folders are kept.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return read_table(df.sparkSession, path)
+    writer.save(f"{path}/data/{version}")
+    spark = df.sparkSession
+    spark.range(0, 1, 1, 1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{path}/versions")
+    return spark.read.parquet(f"{path}/data/{version}")
 
 
 def append_table(df: DataFrame, path: str) -> DataFrame:
-    """Append rows to the table at ``path`` (created when absent)."""
+    """Append rows to the table at ``path`` (created when absent), which must
+    be one that is only appended to."""
     df.write.mode("append").format("parquet").save(path)
     return read_table(df.sparkSession, path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("parquet").load(path)
+    """The table's current content."""
+    if _readable(spark, f"{path}/versions"):
+        latest = spark.read.parquet(f"{path}/versions").agg(F.max("version")).first()[0]
+        path = f"{path}/data/{latest}"
+    return spark.read.parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a readable table is stored at ``path``."""
+    return _readable(spark, f"{path}/versions") or _readable(spark, path)
+
+
+def _readable(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.format("parquet").load(path).schema
+        spark.read.parquet(path).schema
     except AnalysisException:
         return False
     return True
