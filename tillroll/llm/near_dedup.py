@@ -94,12 +94,15 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 def estimate(a: Column, b: Column, count: int = BANDS * ROWS) -> Column:
     """Estimated similarity of two sets from the packed bits of ``count``
-    minima: the share of equal ones after taking out those equal by chance."""
-    different = F.lit(0)
-    for i in range(count * KEPT_BITS // 64):
-        apart = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
+    minima: the share of equal ones after taking out those equal by chance.
+    It loops over the arrays, as written out the code for many minima grows
+    too long for the JVM to compile."""
+
+    def add(total: Column, apart: Column) -> Column:
         pairs = apart.bitwiseOR(F.shiftrightunsigned(apart, 1)).bitwiseAND(F.lit(EVERY_OTHER))
-        different = different + F.bit_count(pairs)
+        return total + F.bit_count(pairs)
+
+    different = F.aggregate(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), F.lit(0), add)
     chance = 0.5**KEPT_BITS
     return (1 - different / count - chance) / (1 - chance)
 
