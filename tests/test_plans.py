@@ -30,6 +30,11 @@ def test_each_receipt_line_is_parsed_once(spark, sf_tiny):
     assert plan.count("parseJson") == 1
 
 
+def test_questions_about_headers_do_not_read_item_lists(spark, sf_tiny):
+    assert "rewardsReceiptItemList" not in physical_plan(jobs.avg_spend_by_status(spark, sf_tiny))
+    assert "rewardsReceiptItemList" in physical_plan(jobs.dq_items_missing_barcode(spark, sf_tiny))
+
+
 def test_reconciliation_parses_once_and_joins_nothing(spark, sf_tiny):
     plan = physical_plan(jobs.dq_reconcile_spend(spark, sf_tiny))
     assert plan.count("parseJson") == 1

@@ -22,8 +22,13 @@ def mean_2dp(c: Column) -> Column:
     is computed in whole cents: ``q = (2|S| + n) div 2n`` with ``S`` the sum in
     cents and ``n`` the count, using only exact integer decimal arithmetic.
     """
-    n = F.count(c).cast("decimal(20,0)")
-    cents = (F.sum(c) * F.lit(100)).cast("decimal(38,0)")
+    return rounded_mean(F.sum(c), F.count(c))
+
+
+def rounded_mean(total: Column, count: Column) -> Column:
+    """``mean_2dp`` from a sum and the count of its values."""
+    n = count.cast("decimal(20,0)")
+    cents = (total * F.lit(100)).cast("decimal(38,0)")
     a = F.abs(cents) * F.lit(2) + n
     b = n * F.lit(2)
     q = (a - a % b) / b

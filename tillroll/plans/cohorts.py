@@ -47,7 +47,9 @@ def recent_user_receipts(data: ReceiptData, months: int = 6) -> DataFrame:
 def top_brand_spend_recent_users(data: ReceiptData, months: int = 6, k: int = 1) -> DataFrame:
     """Barcode groups with the largest summed final price over cohort items,
     fan-out included, without the barcode."""
-    items = data.scanned_items.select("receipt_id", "user_id", "barcode", "description", "final_price")
+    items = data.scanned_items.groupBy("user_id", "barcode").agg(  # shrinks users with very many receipts
+        F.max("description").alias("description"), F.sum("final_price").alias("final_price")
+    )
     items = items.join(cohort_copies(data.users, months), "user_id", "inner")
     labeled = left_join_non_null(items, brand_labels(data.brands), "barcode")
     weight = F.col("copies") * F.coalesce(F.col("brand_rows"), F.lit(1))
@@ -84,7 +86,8 @@ def top_brand_transactions_recent_users(data: ReceiptData, months: int = 6, k: i
 def top_brand_spend_recent_users_dedup(data: ReceiptData, months: int = 6, k: int = 5) -> DataFrame:
     """Top barcodes by cohort spend with each receipt counted once and each
     barcode resolved to its one consolidated brand row."""
-    items = data.scanned_items.where(F.col("barcode").isNotNull()).select("user_id", "barcode", "final_price")
+    items = data.scanned_items.where(F.col("barcode").isNotNull())
+    items = items.groupBy("user_id", "barcode").agg(F.sum("final_price").alias("final_price"))
     items = items.join(cohort_copies(data.users, months).select("user_id"), "user_id", "left_semi")
     brands = consolidate_brands(data.brands).select("barcode", "brand_id", F.col("name").alias("brand_name"))
     grouped = items.groupBy("barcode").agg(money_sum(F.col("final_price")).alias("total_spend"))
@@ -97,12 +100,13 @@ def signup_cohort_monthly_spend(data: ReceiptData) -> DataFrame:
     users = dedupe_users(data.users).where(F.col("created_date").isNotNull()).select(
         "user_id", month_start(F.col("created_date")).alias("cohort_month")
     )
-    r = data.receipts.where(F.col("date_scanned").isNotNull() & F.col("user_id").isNotNull()).select(
-        "user_id", month_start(F.col("date_scanned")).alias("scan_month"), "total_spent"
+    r = data.receipts.where(F.col("date_scanned").isNotNull() & F.col("user_id").isNotNull())
+    monthly = r.groupBy("user_id", month_start(F.col("date_scanned")).alias("scan_month")).agg(
+        F.count(F.lit(1)).alias("receipts"), F.sum("total_spent").alias("total_spent")
     )
-    grouped = r.join(users, "user_id", "inner").groupBy("cohort_month", "scan_month").agg(
-        F.count_distinct("user_id").alias("active_users"),
-        F.count(F.lit(1)).alias("receipts"),
+    grouped = monthly.join(users, "user_id", "inner").groupBy("cohort_month", "scan_month").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.sum("receipts").alias("receipts"),
         money_sum(F.col("total_spent")).alias("total_spend"),
     )
     return grouped.select(

@@ -76,9 +76,14 @@ class ReceiptData:
     def receipt_lines(self) -> DataFrame:
         return ingest.parse_receipt_lines(self.receipt_docs)
 
+    @cached_property
+    def header_lines(self) -> DataFrame:
+        """``receipt_lines`` without the item lists, which are then not read."""
+        return ingest.parse_receipt_lines(self.receipt_docs, with_items=False)
+
     @cached_property
     def receipt_versions(self) -> DataFrame:
-        return ingest.receipt_versions(self.receipt_lines)
+        return ingest.receipt_versions(self.header_lines)
 
     @cached_property
     def current(self) -> DataFrame:
@@ -86,7 +91,8 @@ class ReceiptData:
 
     @cached_property
     def receipts(self) -> DataFrame:
-        return ingest.current_receipts(self.current)
+        current = self.current if self.materialize else ingest.current_versions(self.header_lines)
+        return ingest.current_receipts(current)
 
     @cached_property
     def items(self) -> DataFrame:
@@ -137,6 +143,8 @@ class StoredReceiptData(ReceiptData):
             "stored tables keep current receipts only; questions about receipt versions need the landing lines"
         )
 
+    header_lines = receipt_lines
+
     @property
     def current(self) -> DataFrame:
         raise NotImplementedError(

@@ -143,25 +143,23 @@ ITEM_LIST_PATH = J.json_path("rewardsReceiptItemList")
 MODIFY_FIELD = Field("modify_ms", ("modifyDate", "$date"), "count")
 
 
-def parse_receipt_lines(receipt_docs: DataFrame) -> DataFrame:
+def parse_receipt_lines(receipt_docs: DataFrame, with_items: bool = True) -> DataFrame:
     """Every valid receipt line (landing repeats included) with its header
-    columns, the version key and the item list.
+    columns, the version key and, unless left out, the item list.
 
     Items stay as read from the document (flags still variants) until they are
     flattened: converting after the explode keeps the per-item work inside
     the generated code of a flat projection.
     """
     v = F.col("v")
-    item_list = F.try_variant_get(v, ITEM_LIST_PATH, "array<" + struct_ddl(ITEM_FIELDS) + ">")
-    raw = computed_once(
-        valid_lines(receipt_docs), [*LINE_KEY, "loaded_at"], d=read_struct(v, RECEIPT_FIELDS), **{ITEMS: item_list}
-    )
+    items = {ITEMS: F.try_variant_get(v, ITEM_LIST_PATH, "array<" + struct_ddl(ITEM_FIELDS) + ">")} if with_items else {}
+    raw = computed_once(valid_lines(receipt_docs), [*LINE_KEY, "loaded_at"], d=read_struct(v, RECEIPT_FIELDS), **items)
     return raw.select(
         *LINE_KEY,
         "loaded_at",
         typed(F.col("d"), MODIFY_FIELD),
         *typed_columns(F.col("d"), RECEIPT_FIELDS),
-        ITEMS,
+        *items,
     )
 
 

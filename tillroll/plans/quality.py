@@ -236,7 +236,7 @@ def null_profile_receipts_items(data: ReceiptData) -> DataFrame:
 def receipt_version_history(data: ReceiptData) -> DataFrame:
     """Receipts landed in two or more distinct lines: version count and the
     first and final status (versions ordered as in the merge)."""
-    versions = data.receipt_lines.where(F.col("receipt_id").isNotNull()).select(
+    versions = data.header_lines.where(F.col("receipt_id").isNotNull()).select(
         *LINE_KEY, "loaded_at", "modify_ms", "receipt_id", "rewards_receipt_status"
     ).distinct()
     key = F.struct("modify_ms", "loaded_at", "src_file", "line_no")
@@ -300,7 +300,7 @@ def user_flagged_price_diff(data: ReceiptData) -> DataFrame:
 def status_transitions(data: ReceiptData) -> DataFrame:
     """Counts of status changes between consecutive versions of a receipt,
     oldest first; equal statuses and NULL count as transitions too."""
-    versions = data.receipt_lines.where(F.col("receipt_id").isNotNull()).select(
+    versions = data.header_lines.where(F.col("receipt_id").isNotNull()).select(
         *LINE_KEY, "loaded_at", "modify_ms", "receipt_id", "rewards_receipt_status"
     ).distinct()
     w = Window.partitionBy("receipt_id").orderBy(*oldest_first())

@@ -55,7 +55,7 @@ def merge_receipts(data: ReceiptData, path: str) -> DataFrame:
     The table keeps what orders the versions, so batches may come in any order
     and a rerun changes nothing.
     """
-    versions = data.receipt_lines.select(*ingest.VERSION_KEY, *RECEIPT_COLUMNS)
+    versions = data.header_lines.select(*ingest.VERSION_KEY, *RECEIPT_COLUMNS)
     spark = versions.sparkSession
     if table_exists(spark, path):
         versions = versions.unionByName(read_table(spark, path))

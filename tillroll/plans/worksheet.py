@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import json as J
 from tillroll.functions.dates import from_epoch_ms, month_start, shift_months
-from tillroll.functions.numeric import mean_2dp, money_sum
+from tillroll.functions.numeric import money_sum, rounded_mean
+from tillroll.operators.integrity import left_join_non_null
 from tillroll.operators.outliers import exact_percentile, threshold
 from tillroll.plans.cleaning import consolidate_brands, dedupe_users
 from tillroll.plans.data import ReceiptData
@@ -162,17 +163,16 @@ def items_with_brand_name(spark: SparkSession, landing_dir: str) -> DataFrame:
     known (left join)."""
     data = _data(spark, landing_dir)
     brands = consolidate_brands(data.brands).select("barcode", F.col("name").alias("brand_name"))
-    return data.items.select("receipt_id", "item_index", "barcode").join(brands, "barcode", "left")
+    return left_join_non_null(data.items.select("barcode", "receipt_id", "item_index"), brands, "barcode")
 
 
 def items_with_receipt_and_brand(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Items joined to their receipt header (inner) and to their consolidated
-    brand (left)."""
+    """Items with their receipt's header, which lies in the same document, and
+    joined to their consolidated brand (left)."""
     data = _data(spark, landing_dir)
-    header = data.receipts.select("receipt_id", "date_scanned", "rewards_receipt_status")
     brands = consolidate_brands(data.brands).select("barcode", F.col("name").alias("brand_name"))
-    items = data.items.select("receipt_id", "item_index", "barcode")
-    return items.join(header, "receipt_id", "inner").join(brands, "barcode", "left").select(
+    items = data.scanned_items.select("receipt_id", "item_index", "date_scanned", "rewards_receipt_status", "barcode")
+    return left_join_non_null(items, brands, "barcode").select(
         "receipt_id", "item_index", "date_scanned", "rewards_receipt_status", "barcode", "brand_name"
     )
 
@@ -180,7 +180,7 @@ def items_with_receipt_and_brand(spark: SparkSession, landing_dir: str) -> DataF
 def unscanned_brands(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Brand rows whose barcode no current item carries (anti join)."""
     data = _data(spark, landing_dir)
-    scanned = data.items.where(F.col("barcode").isNotNull()).select("barcode")
+    scanned = data.items.where(F.col("barcode").isNotNull()).select("barcode").distinct()
     return data.brands.where(F.col("barcode").isNotNull()).join(scanned, "barcode", "left_anti").select(
         "brand_id", "barcode", "name"
     )
@@ -189,7 +189,8 @@ def unscanned_brands(spark: SparkSession, landing_dir: str) -> DataFrame:
 def users_with_receipts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Deduplicated users that have at least one receipt (semi join)."""
     data = _data(spark, landing_dir)
-    return dedupe_users(data.users).join(data.receipts.select("user_id"), "user_id", "left_semi").select("user_id", "state")
+    active = data.receipts.select("user_id").distinct()
+    return dedupe_users(data.users).join(active, "user_id", "left_semi").select("user_id", "state")
 
 
 def pricey_items(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -376,8 +377,9 @@ def average_spend_by_state(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Mean receipt spend per user state, rounded to two decimals."""
     data = _data(spark, landing_dir)
     users = dedupe_users(data.users).select("user_id", "state")
-    r = data.receipts.join(users, "user_id", "inner")
-    return r.groupBy("state").agg(mean_2dp(F.col("total_spent")).alias("average_spend"))
+    spent = data.receipts.groupBy("user_id").agg(F.sum("total_spent").alias("spent"), F.count("total_spent").alias("n"))
+    by_state = spent.join(users, "user_id", "inner").groupBy("state")
+    return by_state.agg(rounded_mean(F.sum("spent"), F.sum("n")).alias("average_spend"))
 
 
 def receipt_item_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
