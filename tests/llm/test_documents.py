@@ -152,6 +152,13 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert {i: tuple(r)[1:] for i, r in by_id(near_dedup.near_duplicates(docs)).items()} == near_groups(texts)
 
 
+def test_one_word_longer_copies_of_a_short_text_are_linked(spark):
+    start = "made up text of just seven words"
+    texts = {0: start} | {i: f"{start} more{i}" for i in range(1, 401)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    assert {i: tuple(r)[1:] for i, r in by_id(near_dedup.near_duplicates(docs)).items()} == near_groups(texts)
+
+
 def test_estimates_are_close_to_the_similarity(spark):
     rng = np.random.default_rng(5)
     values = rng.integers(0, 2**63, 3000, dtype=np.uint64)

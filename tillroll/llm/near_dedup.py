@@ -55,9 +55,17 @@ def minima(shingle_set: np.ndarray, count: int = BANDS * ROWS, block: int = 4096
     return least
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """The 32-bit numbers with every bit spread over all others, one to one."""
+    values = (values ^ (values >> np.uint32(16))) * np.uint32(0x85EBCA6B)
+    values = (values ^ (values >> np.uint32(13))) * np.uint32(0xC2B2AE35)
+    return values ^ (values >> np.uint32(16))
+
+
 def low_bits(least: np.ndarray) -> np.ndarray:
-    """The minima's lowest bits, packed into 64-bit numbers."""
-    bits = (least[:, None] >> np.arange(KEPT_BITS, dtype=np.uint32)) & np.uint32(1)
+    """The lowest bits of the mixed minima, packed into 64-bit numbers.  Unmixed,
+    two shingles would agree in them under all of the hash functions or none."""
+    bits = (mixed(least)[:, None] >> np.arange(KEPT_BITS, dtype=np.uint32)) & np.uint32(1)
     return np.packbits(bits.astype(np.uint8).ravel()).view(np.int64)
 
 
