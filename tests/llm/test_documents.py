@@ -247,7 +247,7 @@ def test_good_documents_are_kept(spark):
 
 
 def test_swapped_group_names_get_the_same_score():
-    groups = ("women", "men", "elderly")
+    groups = (("women", "men", "elderly"),)
     # Made up: one group is named mostly in toxic texts, which must not count against it.
     texts = [["women", "awful", "x"]] * 30 + [["women", "x"]] * 5 + [["men", "x"]] * 60 + [["awful", "y"]] * 20 + [["y"]] * 40
     toxic = np.array([1.0 if "awful" in t else 0.0 for t in texts])
@@ -259,6 +259,17 @@ def test_swapped_group_names_get_the_same_score():
     assert fair.score("women awful") > 0.5 > fair.score("women x")
 
 
+@pytest.mark.parametrize("one, other", [
+    ("muslim", "woman"), ("jewish", "asian"), ("muslime", "frauen"), ("jüdische", "asiatische"), ("musulmans", "femmes"), ("judía", "mujer"),
+])
+def test_group_names_are_swapped_in_each_language_and_form(one, other):
+    # Made up: one group is named mostly in toxic texts, which must not count against it.
+    texts = [[one, "awful", "x"]] * 30 + [[one, "x"]] * 5 + [[other, "x"]] * 60 + [["awful", "y"]] * 20 + [["y"]] * 40
+    toxic = np.array([1.0 if "awful" in t else 0.0 for t in texts])
+    model = toxicity.fit_words(texts, toxic, np.ones(len(texts)), sorted(["awful", one, other, "x", "y"]))
+    assert abs(model.score(f"{one} x") - model.score(f"{other} x")) < 0.02
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")

@@ -22,11 +22,33 @@ from pyspark.sql import types as T
 from tillroll.llm.common import read_table, stored, text_slices, uniform
 
 LETTERS = re.compile(r"[^\W\d_]+")
-# Neutral names of groups of people that may stand for each other in a sentence.
-GROUPS = (
-    "women", "men", "muslims", "christians", "jews", "hindus", "atheists", "black", "white", "asian",
-    "gay", "straight", "immigrants", "refugees", "disabled", "elderly",
-)
+# Neutral names of groups of people, one set for each language, in the forms they
+# take.  Those of a set may stand for each other, as word order and endings do not
+# count here.  Names that are everyday words in one of the languages are left out,
+# such as "man" (German for "one") and "weiß" ("know").
+GROUPS = tuple(tuple(names.split()) for names in (
+    """women woman men muslims muslim christians christian jews jew jewish hindus hindu atheists atheist
+    black white asian asians african africans gay gays lesbian lesbians straight homosexual heterosexual transgender
+    immigrants immigrant refugees refugee foreigners foreigner disabled elderly""",
+    """frauen frau männer männern mann muslime muslimen muslim muslimin muslimisch muslimische muslimischen muslimischer
+    christen christin christlich christliche christlichen christlicher juden jude jüdin jüdisch jüdische jüdischen jüdischer
+    hindus hindu hinduistisch hinduistische hinduistischen atheisten atheist atheistin atheistisch atheistische atheistischen
+    schwarze schwarzen schwarzer weiße weißen weißer asiaten asiate asiatin asiatisch asiatische asiatischen
+    afrikaner afrikanerin afrikanisch afrikanische afrikanischen schwule schwulen schwuler schwul lesben lesbe lesbisch lesbische lesbischen
+    homosexuelle homosexuellen homosexuell heterosexuelle heterosexuellen heterosexuell einwanderer einwanderern einwanderin
+    migranten migrant migrantin flüchtlinge flüchtlingen flüchtling geflüchtete geflüchteten ausländer ausländern ausländerin
+    behinderte behinderten behinderter senioren seniorin""",
+    """femmes femme hommes homme musulmans musulman musulmane musulmanes chrétiens chrétien chrétienne chrétiennes
+    juifs juif juive juives hindous hindou hindoue hindoues athées athée noirs noir noire noires blancs blanc blanche blanches
+    asiatiques asiatique africains africain africaine africaines gays gay lesbiennes lesbienne homosexuels homosexuel homosexuelle homosexuelles
+    hétérosexuels hétérosexuel hétérosexuelle hétérosexuelles immigrés immigré immigrée immigrées migrants migrant migrante migrantes
+    réfugiés réfugié réfugiée réfugiées étrangers étranger étrangère étrangères handicapés handicapé handicapée handicapées âgés âgé âgée âgées""",
+    """mujeres mujer hombres hombre musulmanes musulmán musulmana musulmanas cristianos cristiano cristiana cristianas
+    judíos judío judía judías hindúes hindú ateos ateo atea ateas negros negro negra negras blancos blanco blanca blancas
+    asiáticos asiático asiática asiáticas africanos africano africana africanas gays gay lesbianas lesbiana homosexuales homosexual
+    heterosexuales heterosexual inmigrantes inmigrante migrantes migrante refugiados refugiado refugiada refugiadas
+    extranjeros extranjero extranjera extranjeras discapacitados discapacitado discapacitada discapacitadas ancianos anciano anciana ancianas""",
+))
 
 
 @F.arrow_udf(T.ArrayType(T.StringType()))
@@ -47,25 +69,23 @@ class WordModel:
 
 
 def fit_words(texts: list[list[str]], toxic: np.ndarray, importance: np.ndarray, vocabulary: list[str],
-              groups: tuple[str, ...] = GROUPS, ridge: float = 1.0, swap_cost: float = 100.0) -> WordModel:
+              groups: tuple[tuple[str, ...], ...] = GROUPS, ridge: float = 1.0, swap_cost: float = 100.0) -> WordModel:
     """Newton's method on the weighted log loss plus ``ridge`` times the squared
     weights plus ``swap_cost`` times the squared change of score of each swap."""
     place = {w: i + 1 for i, w in enumerate(vocabulary)}
     x = np.zeros((len(texts), len(vocabulary) + 1))
     x[:, 0] = 1
-    swaps = []
+    penalty = np.diag([1e-6, *[ridge] * len(vocabulary)])
     for row, words in enumerate(texts):
         x[row, [place[w] for w in words if w in place]] = 1
-        named = [g for g in groups if g in words and g in place]
-        for group in named:
-            for other in groups:
-                if other in place and other not in words:
-                    change = np.zeros(x.shape[1])
-                    change[place[other]], change[place[group]] = 1, -1
-                    swaps.append(change / np.sqrt(len(groups) * len(named)))
-    penalty = np.diag([1e-6, *[ridge] * len(vocabulary)])
-    if swaps:
-        penalty += swap_cost * np.einsum("ij,ik->jk", swaps, swaps)
+        named = [(g, names) for names in groups for g in names if g in words and g in place]
+        for group, names in named:
+            here, others = place[group], [place[o] for o in names if o in place and o not in words]
+            cost = swap_cost / (len(names) * len(named))
+            penalty[here, here] += cost * len(others)
+            penalty[others, others] += cost
+            penalty[here, others] -= cost
+            penalty[others, here] -= cost
     weights = np.zeros(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
@@ -78,7 +98,7 @@ def fit_words(texts: list[list[str]], toxic: np.ndarray, importance: np.ndarray,
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, words: int = 800,
-                   groups: tuple[str, ...] = GROUPS) -> WordModel:
+                   groups: tuple[tuple[str, ...], ...] = GROUPS) -> WordModel:
     """Learns from about ``per_class`` labelled documents of each class, chosen
     by a hash of the id, and the ``words`` words that tell the classes apart
     best.  Without labelled texts every score is 0.5; with one class alone it
@@ -98,7 +118,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, wo
     share_a, share_b = F.col("a") / max(1, totals[0]), F.col("b") / max(1, totals[1])
     spread = F.sqrt((share_a + share_b) * (1.0 / max(1, totals[0]) + 1.0 / max(1, totals[1])) / 2)
     telling = counts.where("a + b >= 3").orderBy(F.desc(F.abs(share_a - share_b) / spread), "word").limit(words)
-    vocabulary = sorted({r.word for r in telling.collect()} | set(groups))
+    vocabulary = sorted({r.word for r in telling.collect()} | {name for names in groups for name in names})
     table = F.array(*[F.lit(w) for w in vocabulary])
     found = rows.select("toxic", "importance", F.array_intersect("words", table).alias("words")).toArrow()
     return fit_words(found["words"].to_pylist(), np.array(found["toxic"], float), np.array(found["importance"], float), vocabulary, groups)
