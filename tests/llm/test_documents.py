@@ -97,10 +97,17 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     sizes = docs.select("source", mixing.word_count(F.col("text")).alias("size"))
     for r in mixing.targets_of(sizes).collect():
         assert r.target <= 3 * r.source_size
-        assert taken[r.source] == pytest.approx(r.target, rel=0.1)
+        assert taken[r.source] == pytest.approx(r.target, rel=0.01)
     assert sorted(r.doc_id for r in mixed.collect()) == sorted(r.doc_id for r in mixing.mix(docs.repartition(3)).collect())
 
 
+def test_small_sources_come_near_their_targets(spark):
+    folder, docs, _ = sample_tables(spark)
+    taken = mixing.mixed_documents(spark, folder).join(docs.select("doc_id", "source"), "doc_id")
+    for r in taken.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+        assert r.taken == pytest.approx(r.target, rel=0.05)
+
+
 def test_targets_reshare_what_a_source_cannot_give(spark):
     sources = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 2.0), (None, 90, 1.0)], "source string, source_size long, weight double")
     found = {r.source: r.target for r in mixing.source_targets(sources).collect()}
@@ -246,6 +253,20 @@ def test_good_documents_are_kept(spark):
     assert judged.where("quality = 0 and not kept").count() >= 0.8 * judged.where("quality = 0").count()
 
 
+def test_toxic_documents_not_learned_from_are_found(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    found = toxicity.document_toxicity(spark, folder).where("held_out").join(common.read_table(spark, folder, "labels"), "doc_id")
+    assert found.where("toxic = 1 and predicted = 1").count() >= 0.8 * found.where("toxic = 1").count() > 0
+    assert found.where("toxic = 0 and predicted = 1").count() == 0
+
+
+def test_sparse_steps_solve_the_equations():
+    rng = np.random.default_rng(1)
+    a = rng.standard_normal((30, 30))
+    a, b = a @ a.T + np.eye(30), rng.standard_normal(30)
+    assert toxicity.solve(lambda v: a @ v, b, np.diag(a)) == pytest.approx(np.linalg.solve(a, b), abs=0.01)
+
+
 def test_swapped_group_names_get_the_same_score():
     groups = (("women", "men", "elderly"),)
     # Made up: one group is named mostly in toxic texts, which must not count against it.

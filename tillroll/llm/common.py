@@ -27,9 +27,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def uniform(*columns: Column | str, seed: int) -> Column:
+def uniform(*columns: Column | str, seed: int | Column) -> Column:
     """A number in [0, 1) that depends only on the columns' values and the seed."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11)
+    bits = F.shiftrightunsigned(F.xxhash64(seed if isinstance(seed, Column) else F.lit(seed), *columns), 11)
     return bits / F.lit(float(1 << 53))
 
 

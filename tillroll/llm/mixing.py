@@ -4,6 +4,10 @@ Each source should contribute a share of the words set by its weight.  The
 words per source are summed first; target over size is the source's
 repetition rate.  A document is then taken floor(rate) times, plus once more
 with a probability equal to the fraction, decided by a seeded hash of its id.
+
+One such draw can leave a source with few or uneven documents far from its
+target.  So the words that each of several seeds would give are summed in one
+pass, and every source uses the seed that comes nearest.
 """
 
 from __future__ import annotations
@@ -50,12 +54,28 @@ def source_targets(sources: DataFrame, most: float = 3.0) -> DataFrame:
         level = raised
 
 
-def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 17) -> DataFrame:
-    """Adds each document's source figures and ``copies``, how often the mix
-    takes it.  Repeated ids get the same draw, and so do reruns."""
+def repetition(seed: int | Column) -> Column:
+    """How often a document with its source's figures is taken under ``seed``."""
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     extra = uniform(F.col("doc_id"), seed=seed) < rate - F.floor(rate)
-    return lookup(docs, targets, ["source"]).withColumn("copies", F.floor(rate) + extra.cast("bigint"))
+    return F.floor(rate) + extra.cast("bigint")
+
+
+def with_seeds(sized: DataFrame, targets: DataFrame, seed: int = 17, draws: int = 64) -> DataFrame:
+    """Adds ``seed`` to ``targets``: of ``draws`` seeds from ``seed`` on, the one
+    whose draw gives the source's words nearest to its target."""
+    drawn = lookup(sized.select("doc_id", "source", "size"), targets, ["source"])
+    words = [F.sum(F.col("size") * repetition(seed + i)).alias(f"words_{i}") for i in range(draws)]
+    sums = drawn.groupBy("source").agg(F.first("target").alias("aim"), *words)
+    misses = F.array(*[F.struct(F.abs(F.col(f"words_{i}") - F.col("aim")), F.lit(seed + i).alias("seed")) for i in range(draws)])
+    # One row per source.
+    return lookup(targets, stored(sums.select("source", F.array_min(misses)["seed"].alias("seed")), "source-seeds"), ["source"])
+
+
+def with_copies(docs: DataFrame, targets: DataFrame) -> DataFrame:
+    """Adds each document's source figures and ``copies``, how often the mix
+    takes it.  Repeated ids get the same draw, and so do reruns."""
+    return lookup(docs, targets, ["source"]).withColumn("copies", repetition(F.col("seed"))).drop("seed")
 
 
 def targets_of(sized: DataFrame) -> DataFrame:
@@ -72,9 +92,10 @@ def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     and is taken at its source's rate like any other.  An empty table gives an
     empty mix.  Other columns pass through, whatever their names.
     """
-    targets = targets_of(docs.select("source", word_count(F.col("text")).alias("size")))
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
+    targets = with_seeds(sized, targets_of(sized), seed)
     kept = docs.select("doc_id", "source", F.struct(*[docs[c] for c in docs.columns]).alias("document"))
-    taken = with_copies(kept, targets, seed)
+    taken = with_copies(kept, targets)
     return (
         taken.where("copies > 0")
         .select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
@@ -87,6 +108,6 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     size and target."""
     docs = read_table(spark, folder, "documents")
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
-    return with_copies(sized, targets_of(sized)).select(
+    return with_copies(sized, with_seeds(sized, targets_of(sized))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )

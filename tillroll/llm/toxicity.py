@@ -10,11 +10,13 @@ group do not count against a text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from math import fsum
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,44 +67,113 @@ class WordModel:
 
     def score(self, text: str) -> float:
         found = self.weights.keys() & set(LETTERS.findall(text.lower()))
-        return float(1 / (1 + np.exp(-np.clip(self.bias + sum(self.weights[w] for w in sorted(found)), -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(self.bias + fsum(self.weights[w] for w in found), -30, 30))))
 
 
-def fit_words(texts: list[list[str]], toxic: np.ndarray, importance: np.ndarray, vocabulary: list[str],
+class WordRows:
+    """Which words each text holds, as a sparse matrix whose first column is 1."""
+
+    def __init__(self, texts: pa.ListArray, vocabulary: pa.Array):
+        owner = pc.list_parent_indices(texts).to_numpy(zero_copy_only=False)
+        place = pc.fill_null(pc.index_in(texts.flatten(), vocabulary), -1).to_numpy(zero_copy_only=False)
+        self.size, self.width = len(texts), len(vocabulary) + 1
+        self.row = np.concatenate([np.arange(self.size), owner[place >= 0]])
+        self.column = np.concatenate([np.zeros(self.size, np.int64), place[place >= 0] + 1])
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.row, weights[self.column], self.size)
+
+    def summed(self, values: np.ndarray) -> np.ndarray:
+        """The sum of ``values`` over each word's texts."""
+        return np.bincount(self.column, values[self.row], self.width)
+
+
+def swap_penalty(texts: list[list[str]], names: list[str], groups: tuple[tuple[str, ...], ...], cost: float) -> np.ndarray:
+    """The cost of score changes as a quadratic form over ``names``: each text
+    that holds a name is repeated with every other name of its set instead."""
+    place = {name: i for i, name in enumerate(names)}
+    form = np.zeros((len(names), len(names)))
+    for words in texts:
+        named = [(g, others) for others in groups for g in others if g in words and g in place]
+        for group, others in named:
+            here, there = place[group], [place[o] for o in others if o in place and o not in words]
+            each = cost / (len(others) * len(named))
+            form[here, here] += each * len(there)
+            form[there, there] += each
+            form[here, there] -= each
+            form[there, here] -= each
+    return form
+
+
+def fit_words(texts: list[list[str]] | pa.ListArray, toxic: np.ndarray, importance: np.ndarray, vocabulary: list[str] | pa.Array,
               groups: tuple[tuple[str, ...], ...] = GROUPS, ridge: float = 1.0, swap_cost: float = 100.0) -> WordModel:
-    """Newton's method on the weighted log loss plus ``ridge`` times the squared
-    weights plus ``swap_cost`` times the squared change of score of each swap."""
-    place = {w: i + 1 for i, w in enumerate(vocabulary)}
-    x = np.zeros((len(texts), len(vocabulary) + 1))
-    x[:, 0] = 1
-    penalty = np.diag([1e-6, *[ridge] * len(vocabulary)])
-    for row, words in enumerate(texts):
-        x[row, [place[w] for w in words if w in place]] = 1
-        named = [(g, names) for names in groups for g in names if g in words and g in place]
-        for group, names in named:
-            here, others = place[group], [place[o] for o in names if o in place and o not in words]
-            cost = swap_cost / (len(names) * len(named))
-            penalty[here, here] += cost * len(others)
-            penalty[others, others] += cost
-            penalty[here, others] -= cost
-            penalty[others, here] -= cost
-    weights = np.zeros(x.shape[1])
+    """Newton's method on the weighted log loss plus a price on squared weights
+    plus ``swap_cost`` times the squared change of score of each swap.
+
+    Every word of the vocabulary has a weight.  Its price is ``ridge`` over the
+    square of how many standard errors its share of toxic texts lies from its
+    share of the others, so words without a clear tendency stay near 0 and the
+    telling ones need not share their weight with them.  Group names all cost
+    ``ridge``.
+    """
+    texts, vocabulary = pa.array(texts, pa.list_(pa.string())), pa.array(vocabulary, pa.string())
+    x = WordRows(texts, vocabulary)
+    counts = [max(1, (toxic == kind).sum()) for kind in (1, 0)]
+    share, other = (x.summed((toxic == kind).astype(float)) / n for kind, n in zip((1, 0), counts, strict=True))
+    error = np.sqrt((share + other) * (1 / counts[0] + 1 / counts[1]) / 2)
+    price = ridge / np.maximum(np.abs(share - other) / np.maximum(error, 1e-12), 0.01) ** 2
+    names = pa.array(sorted({name for names in groups for name in names}), pa.string())
+    at = pc.index_in(names, vocabulary)
+    names, at = names.filter(at.is_valid()), at.drop_null().to_numpy() + 1
+    price[at], price[0] = ridge, 1e-6
+    naming = np.unique(x.row[np.isin(x.column, at)])
+    form = swap_penalty(texts.take(pa.array(naming)).to_pylist(), names.to_pylist(), groups, swap_cost)
+
+    def priced(weights: np.ndarray) -> np.ndarray:
+        result = price * weights
+        result[at] += form @ weights[at]
+        return result
+
+    scale = np.zeros(x.width)
+    scale[at] = np.diag(form)
+    weights = np.zeros(x.width)
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (importance * (p - toxic)) + penalty @ weights
-        step = np.linalg.solve((x.T * (importance * p * (1 - p) + 1e-9)) @ x + penalty, slope)
+        p = 1 / (1 + np.exp(-np.clip(x.times(weights), -30, 30)))
+        curve = importance * p * (1 - p) + 1e-9
+        slope = x.summed(importance * (p - toxic)) + priced(weights)
+        step = solve(lambda v: x.summed(curve * x.times(v)) + priced(v), slope, x.summed(curve) + price + scale)
         weights -= step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
+            break
+    return WordModel(float(weights[0]), dict(zip(vocabulary.to_pylist(), weights[1:].tolist(), strict=True)))
+
+
+def solve(times: Callable[[np.ndarray], np.ndarray], side: np.ndarray, diagonal: np.ndarray, most: int = 100) -> np.ndarray:
+    """Conjugate gradients for a symmetric matrix given by its products."""
+    found, left = np.zeros_like(side), side.copy()
+    near = left / diagonal
+    way, size = near.copy(), left @ near
+    goal = 1e-3 * np.sqrt(left @ left)
+    for _ in range(most):
+        if np.sqrt(left @ left) <= goal:
             break
-    return WordModel(float(weights[0]), dict(zip(vocabulary, weights[1:].tolist(), strict=True)))
+        moved = times(way)
+        length = size / (way @ moved)
+        found += length * way
+        left -= length * moved
+        near = left / diagonal
+        size, before = left @ near, size
+        way = near + size / before * way
+    return found
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, words: int = 800,
+def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, most_words: int = 10_000_000,
                    groups: tuple[tuple[str, ...], ...] = GROUPS) -> WordModel:
     """Learns from about ``per_class`` labelled documents of each class, chosen
-    by a hash of the id, and the ``words`` words that tell the classes apart
-    best.  Without labelled texts every score is 0.5; with one class alone it
-    is near that class."""
+    by a hash of the id; fewer where their different words add up to more than
+    ``most_words``.  All words that two of these texts share get a weight.
+    Without labelled texts every score is 0.5; with one class alone it is near
+    that class."""
     labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     sizes = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if not sizes:
@@ -111,17 +182,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 4000, wo
     chosen = labels.withColumn("importance", importance[F.col("toxic")]).where(uniform("doc_id", seed=11) * F.col("importance") < 1)
     # Some 8,000 narrow rows at most, whatever the size of the tables.
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-    rows = stored(rows.select("toxic", "importance", word_sets("text").alias("words")), "labelled-words")
-    totals = rows.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
-    here, there = F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)
-    counts = rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(here.alias("a"), there.alias("b"))
-    share_a, share_b = F.col("a") / max(1, totals[0]), F.col("b") / max(1, totals[1])
-    spread = F.sqrt((share_a + share_b) * (1.0 / max(1, totals[0]) + 1.0 / max(1, totals[1])) / 2)
-    telling = counts.where("a + b >= 3").orderBy(F.desc(F.abs(share_a - share_b) / spread), "word").limit(words)
-    vocabulary = sorted({r.word for r in telling.collect()} | {name for names in groups for name in names})
-    table = F.array(*[F.lit(w) for w in vocabulary])
-    found = rows.select("toxic", "importance", F.array_intersect("words", table).alias("words")).toArrow()
-    return fit_words(found["words"].to_pylist(), np.array(found["toxic"], float), np.array(found["importance"], float), vocabulary, groups)
+    rows = stored(rows.select("doc_id", "toxic", "importance", word_sets("text").alias("words")), "labelled-words")
+    held = rows.agg(F.sum(F.size("words"))).first()[0] or 0
+    if held > most_words:
+        rows = rows.where(uniform("doc_id", seed=12) < most_words / held)
+    found = rows.orderBy("doc_id").select("toxic", "importance", "words").toArrow().combine_chunks()
+    if not len(found):
+        return WordModel()
+    texts = found["words"].combine_chunks()
+    counts = pc.value_counts(texts.flatten())
+    shared = counts.field("values").filter(pc.greater(counts.field("counts"), 1)).to_pylist()
+    vocabulary = sorted({*shared, *(name for names in groups for name in names)})
+    return fit_words(texts, np.array(found["toxic"], float), np.array(found["importance"], float), vocabulary, groups)
 
 
 def score_toxicity(docs: DataFrame, model: WordModel) -> DataFrame:
