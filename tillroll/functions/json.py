@@ -52,3 +52,8 @@ def line_kind(doc: Column, parsed: Column) -> Column:
 def text_at(v: Column, path: str) -> Column:
     """A string value; numbers and booleans give their JSON text."""
     return F.try_variant_get(v, path, "string")
+
+
+def whole_number(text: Column) -> Column:
+    """A number from its JSON text, which keeps ``true`` from counting as 1."""
+    return text.try_cast("decimal(38,18)").try_cast("bigint")

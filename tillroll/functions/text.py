@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 
 def words(c: Column) -> Column:
-    """Split on runs of white space, dropping empty pieces."""
-    return F.filter(F.split(c, r"\s+"), lambda w: w != F.lit(""))
+    """Split on runs of white space (of any script), dropping empty pieces."""
+    return F.filter(F.split(c, r"(?U)\s+"), lambda w: w != F.lit(""))
 
 
 def folded_name(c: Column) -> Column:
     """A name trimmed of surrounding white space and lower-cased."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def spaced_once(c: Column) -> Column:

@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.plans import baskets as K
 from tillroll.plans import brands as B
 from tillroll.plans import cleaning as C
 from tillroll.plans import cohorts as H
 from tillroll.plans import descriptions as D
+from tillroll.plans import labelling as L
 from tillroll.plans import quality as Q
+from tillroll.plans import rewards as R
 from tillroll.plans import spend as S
 from tillroll.plans import validation as V
 from tillroll.plans import warehouse as W
@@ -455,3 +458,53 @@ def brand_share_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
 def heavy_user_share(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The heaviest user's share of receipts per scan month."""
     return S.heavy_user_share(_data(spark, landing_dir))
+
+
+# Baskets, labels and rewards ----------------------------------------------
+
+def brands_bought_together(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Pairs of brands on the same receipts, with their lift over chance."""
+    return K.brands_bought_together(_data(spark, landing_dir))
+
+
+def brand_repeat_purchases(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per brand: buyers, how many come back, and after how many days."""
+    return K.brand_repeat_purchases(_data(spark, landing_dir))
+
+
+def label_item_brands(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write every item with one brand, from its barcode or its description."""
+    return _write(L.label_items(_data(spark, landing_dir)), spark, landing_dir, "labelled_items")
+
+
+def fill_missing_barcodes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write every item with the barcode that items described alike carry,
+    where its own is missing."""
+    return _write(L.fill_missing_barcodes(_data(spark, landing_dir)), spark, landing_dir, "completed_items")
+
+
+def near_miss_barcodes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Catalogue barcodes one typing error away from barcodes on items."""
+    return L.near_miss_barcodes(_data(spark, landing_dir))
+
+
+def repair_receipt_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write the current receipts with totals and counts that agree with their
+    items, and the reported values beside them."""
+    return _write(R.repair_totals(_data(spark, landing_dir)), spark, landing_dir, "repaired_receipts")
+
+
+def receipts_missing_rewards(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Finished receipts without awarded points or without a known user."""
+    return R.missing_rewards(_data(spark, landing_dir))
+
+
+def user_points_statement(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Points awarded per user and month, with the running balance."""
+    return R.points_statement(_data(spark, landing_dir))
+
+
+def active_users_by_span(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Approximate distinct users of the last 1, 7 and 28 days, for every day,
+    from stored daily results."""
+    return R.active_users_by_span(_data(spark, landing_dir), _table(spark, landing_dir, "daily_users"))

@@ -35,8 +35,8 @@ RAW_DDL = {
     "flag": "variant",
     "money": "string",
     "count": "string",
-    "timestamp": "bigint",
-    "date": "bigint",
+    "timestamp": "string",
+    "date": "string",
 }
 
 
@@ -78,11 +78,11 @@ def typed(raw: Column, field: Field) -> Column:
     elif kind == "money":
         col = col.try_cast("decimal(18,2)")
     elif kind == "count":
-        col = col.try_cast("decimal(38,18)").try_cast("bigint")
+        col = J.whole_number(col)
     elif kind == "timestamp":
-        col = from_epoch_ms(col)
+        col = from_epoch_ms(J.whole_number(col))
     elif kind == "date":
-        col = from_epoch_ms(col).cast("date")
+        col = from_epoch_ms(J.whole_number(col)).cast("date")
     return col.cast(field.data_type).alias(field.name)
 
 

@@ -334,9 +334,9 @@ def receipt_value_casts(spark: SparkSession, landing_dir: str) -> DataFrame:
     v = F.col("v")
     return lines.select(
         *LINE_KEY,
-        F.try_variant_get(v, J.json_path("totalSpent"), "decimal(18,2)").alias("total_spent"),
-        F.try_variant_get(v, J.json_path("pointsEarned"), "decimal(18,2)").alias("points_earned"),
-        F.try_variant_get(v, J.json_path("purchasedItemCount"), "bigint").alias("purchased_item_count"),
+        J.text_at(v, J.json_path("totalSpent")).try_cast("decimal(18,2)").alias("total_spent"),
+        J.text_at(v, J.json_path("pointsEarned")).try_cast("decimal(18,2)").alias("points_earned"),
+        J.whole_number(J.text_at(v, J.json_path("purchasedItemCount"))).alias("purchased_item_count"),
     ).distinct()
 
 
@@ -344,7 +344,7 @@ def user_created_times(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each valid user line's creation time from epoch milliseconds, on the
     UTC clock."""
     lines = _valid_documents(spark, landing_dir, "user_docs")
-    ms = F.try_variant_get(F.col("v"), J.json_path("createdDate", "$date"), "bigint")
+    ms = J.whole_number(J.text_at(F.col("v"), J.json_path("createdDate", "$date")))
     return computed_once(lines, LINE_KEY, created=from_epoch_ms(ms)).distinct()
 
 
