@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from tillroll.functions import json as J
-from tillroll.plans import ingest, quality, validation
+from tillroll.functions.text import folded_name, words
+from tillroll.plans import ingest, quality, validation, worksheet
 from tillroll.sources.files import read_text_files
 
 LANDED = dt.datetime(2023, 5, 1, 12)
@@ -36,6 +37,23 @@ def test_booleans_are_not_numbers(landed):
     assert found == {"a": (None, None), "b": ("2.51", 3)}
 
 
+def test_true_is_no_date_and_no_number(landed, tmp_path):
+    users = ingest.parse_users(landed('{"_id":{"$oid":"a"},"createdDate":{"$date":true}}', '{"_id":{"$oid":"b"},"createdDate":{"$date":"86400000"}}'))
+    assert {r.user_id: r.created_date for r in users.collect()} == {"a": None, "b": dt.datetime(1970, 1, 2)}
+    receipts = landed('{"_id":{"$oid":"a"},"dateScanned":{"$date":true},"modifyDate":{"$date":true},"totalSpent":true,"pointsEarned":true}')
+    row = ingest.receipt_versions(ingest.parse_receipt_lines(receipts)).first()
+    assert (row.date_scanned, row.modify_date, row.total_spent, row.points_earned) == (None,) * 4
+    for table in ("user_docs", "receipt_docs"):
+        receipts.write.parquet(f"{tmp_path}/{table}.parquet")
+    assert tuple(worksheet.receipt_value_casts(receipts.sparkSession, str(tmp_path)).first())[2:] == (None,) * 3
+    assert worksheet.user_created_times(receipts.sparkSession, str(tmp_path)).first().created is None
+
+
+def test_white_space_of_any_script_separates_words(spark):
+    df = spark.createDataFrame([("Norra\u00a0Labs\u2003tea ",)], "text string")
+    assert df.select(words(df.text), folded_name(df.text)).first()[:] == (["Norra", "Labs", "tea"], "norra\u00a0labs\u2003tea")
+
+
 @pytest.mark.parametrize(
     ("line", "kind"),
     [('{"a":1},0] junk {', J.MALFORMED), ('{"a":1} {"b":2}', J.MALFORMED), ("[1]", J.MALFORMED), (' {"a":1} ', J.VALID), (" ", J.BLANK)],

@@ -13,7 +13,10 @@ from tillroll.plans import brands as B
 from tillroll.plans import cleaning as C
 from tillroll.plans import cohorts as H
 from tillroll.plans import descriptions as D
+from tillroll.plans import history
 from tillroll.plans import labelling as L
+from tillroll.plans import loads
+from tillroll.plans import monitoring
 from tillroll.plans import quality as Q
 from tillroll.plans import rewards as R
 from tillroll.plans import spend as S
@@ -508,3 +511,31 @@ def active_users_by_span(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Approximate distinct users of the last 1, 7 and 28 days, for every day,
     from stored daily results."""
     return R.active_users_by_span(_data(spark, landing_dir), _table(spark, landing_dir, "daily_users"))
+
+
+# Stored tables, published together -----------------------------------------
+
+def receipt_version_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Merge the landed lines into the stored history of receipt versions."""
+    return history.merge_history(_data(spark, landing_dir), _table(spark, landing_dir, "receipt_history"))
+
+
+def load_exports_strict(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load each export all or nothing; one malformed line stops its load."""
+    return loads.load_strict(_landing(spark, landing_dir), _table(spark, landing_dir, "strict"))
+
+
+def publish_clean_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Replace the four clean tables together and report what was mended."""
+    return loads.publish_clean(_shared(spark, landing_dir), _table(spark, landing_dir, "clean"))
+
+
+def business_questions_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load the exports into stored tables and answer the six business
+    questions from those."""
+    return loads.business_report(loads.write_question_tables(_data(spark, landing_dir), _table(spark, landing_dir, "questions")))
+
+
+def quality_alerts_by_day(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Quality figures per landing day; write the alerts they raise."""
+    return monitoring.write_alerts(_data(spark, landing_dir), _table(spark, landing_dir, "quality_alerts"))

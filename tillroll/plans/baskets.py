@@ -24,18 +24,19 @@ def branded_items(data: ReceiptData, *header: str) -> DataFrame:
 
 
 def pairs_within(baskets: DataFrame, block: int = 64) -> DataFrame:
-    """Every pair ``a`` < ``b`` of the sorted array ``names`` of each row.
+    """Every pair ``a`` < ``b`` of the sorted array ``names`` of each receipt.
 
     A long basket is cut into blocks, and each two blocks become a row of
     their own, so that many tasks share the pairs of a basket of any length.
     """
     longest = baskets.agg(F.max(F.size("names"))).first()[0] or 0
     cuts = F.sequence(F.lit(1), F.size("names"), F.lit(block))
-    blocks = baskets.select(F.transform(cuts, lambda at: F.slice("names", at, block)).alias("blocks"))
-    blocks = blocks.select("blocks", F.posexplode("blocks").alias("i", "left"))
-    blocks = blocks.select("left", F.explode(F.slice("blocks", F.col("i") + 1, F.size("blocks"))).alias("right"))
+    blocks = baskets.select("receipt_id", F.transform(cuts, lambda at: F.slice("names", at, block)).alias("blocks"))
+    blocks = blocks.select("receipt_id", "blocks", F.posexplode("blocks").alias("i", "left"))
+    later = F.slice("blocks", F.col("i") + 1, F.size("blocks"))
+    blocks = blocks.select("receipt_id", "i", "left", F.posexplode(later).alias("j", "right"))
     if longest > block:
-        blocks = blocks.repartition()
+        blocks = blocks.repartition("receipt_id", "i", "j")
     return blocks.select(F.explode("left").alias("a"), "right").select("a", F.explode("right").alias("b")).where("a < b")
 
 

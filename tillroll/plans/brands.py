@@ -13,18 +13,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_start
 from tillroll.functions.numeric import money_sum
 from tillroll.operators.integrity import left_join_non_null
-from tillroll.operators.outliers import threshold
 from tillroll.operators.ranking import top_k, top_k_per_group
 from tillroll.plans.cleaning import consolidate_brands
 from tillroll.plans.data import ReceiptData
 
 
-def latest_scan_month(receipts: DataFrame) -> Column:
-    """First day of the month of the latest scan over all receipts (with or
-    without items), as a scalar subquery."""
-    return threshold(receipts, month_start(F.max("date_scanned")))
-
-
 def by_measure_then_barcode(measure: str) -> list[Column]:
     return [F.col(measure).desc_nulls_last(), F.col("barcode").asc_nulls_last()]
 
@@ -45,11 +38,8 @@ def items_in_months(data: ReceiptData, months_back: int = 0, closed: bool = Fals
     """Items of receipts scanned in the calendar month ``months_back`` before
     the latest scan's month.  ``closed`` also takes the first day of the next
     month, as the previous-month question was originally asked."""
-    start = F.add_months(latest_scan_month(data.receipts), -months_back)
-    end = F.add_months(start, 1)
-    d = F.col("date_scanned")
-    in_range = (d >= start) & ((d <= end) if closed else (d < end))
-    return data.scanned_items.where(in_range)
+    start = F.add_months(data.latest_scan_month(), -months_back)
+    return data.items_scanned(start, F.add_months(start, 1), closed)
 
 
 def top_brands(data: ReceiptData, months_back: int = 0, k: int = 5, closed: bool = False) -> DataFrame:
@@ -111,7 +101,7 @@ def top_brands_by_month(data: ReceiptData, k: int = 5) -> DataFrame:
 def brand_rank_change(data: ReceiptData, k: int = 5) -> DataFrame:
     """Top ``k`` barcodes of the latest calendar month beside the month
     before: both ranks, receipts and the change in rank."""
-    latest = latest_scan_month(data.receipts)
+    latest = data.latest_scan_month()
     previous = F.add_months(latest, -1)
     items = data.scanned_items.where(
         (F.col("date_scanned") >= previous) & (F.col("date_scanned") < F.add_months(latest, 1))

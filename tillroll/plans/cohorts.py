@@ -44,9 +44,9 @@ def recent_user_receipts(data: ReceiptData, months: int = 6) -> DataFrame:
     ).select("receipt_id", "user_id")
 
 
-def top_brand_spend_recent_users(data: ReceiptData, months: int = 6, k: int = 1) -> DataFrame:
+def top_barcodes_by_spend(data: ReceiptData, months: int = 6, k: int = 1) -> DataFrame:
     """Barcode groups with the largest summed final price over cohort items,
-    fan-out included, without the barcode."""
+    fan-out included."""
     items = data.scanned_items.groupBy("user_id", "barcode").agg(  # shrinks users with very many receipts
         F.max("description").alias("description"), F.sum("final_price").alias("final_price")
     )
@@ -59,15 +59,17 @@ def top_brand_spend_recent_users(data: ReceiptData, months: int = 6, k: int = 1)
         F.max("description").alias("description"),
         F.sum(F.col("final_price") * weight).cast(MONEY_SUM).alias("total_spend"),
     )
-    return top_k(grouped, by_measure_then_barcode("total_spend"), k).select(
-        "brand_id", "brand_name", "description", "total_spend"
-    )
+    return top_k(grouped, by_measure_then_barcode("total_spend"), k)
 
 
-def top_brand_transactions_recent_users(data: ReceiptData, months: int = 6, k: int = 5) -> DataFrame:
-    """Barcode groups with the most distinct cohort receipts, without the
-    barcode.  Distinct counts and greatest labels do not change with fan-out,
-    so each item is counted once."""
+def top_brand_spend_recent_users(data: ReceiptData, months: int = 6, k: int = 1) -> DataFrame:
+    """``top_barcodes_by_spend`` without the barcode."""
+    return top_barcodes_by_spend(data, months, k).select("brand_id", "brand_name", "description", "total_spend")
+
+
+def top_barcodes_by_transactions(data: ReceiptData, months: int = 6, k: int = 5) -> DataFrame:
+    """Barcode groups with the most distinct cohort receipts.  Distinct counts
+    and greatest labels do not change with fan-out, so each item is counted once."""
     items = data.scanned_items.select("receipt_id", "user_id", "barcode", "description")
     items = items.join(cohort_copies(data.users, months).select("user_id"), "user_id", "left_semi")
     labeled = left_join_non_null(items, brand_labels(data.brands), "barcode")
@@ -78,9 +80,12 @@ def top_brand_transactions_recent_users(data: ReceiptData, months: int = 6, k: i
         F.max("description").alias("description"),
         F.count_distinct("receipt_id").alias("transaction_count"),
     )
-    return top_k(grouped, by_measure_then_barcode("transaction_count"), k).select(
-        "brand_id", "name", "category", "description", "transaction_count"
-    )
+    return top_k(grouped, by_measure_then_barcode("transaction_count"), k)
+
+
+def top_brand_transactions_recent_users(data: ReceiptData, months: int = 6, k: int = 5) -> DataFrame:
+    """``top_barcodes_by_transactions`` without the barcode."""
+    return top_barcodes_by_transactions(data, months, k).select("brand_id", "name", "category", "description", "transaction_count")
 
 
 def top_brand_spend_recent_users_dedup(data: ReceiptData, months: int = 6, k: int = 5) -> DataFrame:

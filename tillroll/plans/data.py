@@ -3,15 +3,22 @@ from a warehouse written by ``load_exports_full_refresh``."""
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_start
+from tillroll.operators.outliers import threshold
 from tillroll.plans import ingest
 from tillroll.schemas import ITEM_COLUMNS, RECEIPT_COLUMNS
 from tillroll.sources.landing import read_landing
 from tillroll.sources.tables import checkpointed, read_table
 
+# The partition column of stored items, where they are partitioned.
+SCAN_MONTH = "scan_month"
+
 
 class ReceiptData:
     """Typed views over the three exports.
@@ -106,6 +113,17 @@ class ReceiptData:
         """``items`` with these columns of their receipt."""
         return ingest.flatten_items(self.current, *header)
 
+    def latest_scan_month(self) -> Column:
+        """First day of the month of the latest scan over all receipts (with or
+        without items)."""
+        return threshold(self.receipts, month_start(F.max("date_scanned")))
+
+    def items_scanned(self, start: Column, end: Column, closed: bool = False) -> DataFrame:
+        """``scanned_items`` from the day ``start`` to before ``end``, or with
+        ``closed`` to the end of that day."""
+        day = F.col("date_scanned")
+        return self.scanned_items.where((day >= start) & ((day <= end) if closed else (day < end)))
+
 
 class StoredReceiptData(ReceiptData):
     """The same bundle over typed tables already written to a warehouse."""
@@ -131,12 +149,34 @@ class StoredReceiptData(ReceiptData):
         return self._table("receipts").select(*RECEIPT_COLUMNS)
 
     @cached_property
+    def stored_items(self) -> DataFrame:
+        return self._table("receipt_items")
+
+    @property
     def items(self) -> DataFrame:
-        return self._table("receipt_items").select("receipt_id", "item_index", *ITEM_COLUMNS)
+        return self.stored_items.select("receipt_id", "item_index", *ITEM_COLUMNS)
 
     def items_with(self, *header: str) -> DataFrame:
+        """Joins receipts only for columns that the stored items do not carry."""
+        if set(header) <= set(self.stored_items.columns):
+            return self.stored_items.select("receipt_id", "item_index", *ITEM_COLUMNS, *header)
         return self.items.join(self.receipts.select("receipt_id", *header), "receipt_id", "inner")
 
+    @cached_property
+    def _latest_month(self) -> date | None:
+        return self.receipts.agg(month_start(F.max("date_scanned"))).first()[0]
+
+    def latest_scan_month(self) -> Column:
+        """A constant, so that filters on it choose which partitions are read."""
+        return F.lit(self._latest_month).cast("date")
+
+    def items_scanned(self, start: Column, end: Column, closed: bool = False) -> DataFrame:
+        if SCAN_MONTH not in self.stored_items.columns:
+            return super().items_scanned(start, end, closed)
+        months = StoredReceiptData(self._spark, self._warehouse)
+        months.stored_items = self.stored_items.where(F.col(SCAN_MONTH).between(month_start(start), month_start(end)))
+        return ReceiptData.items_scanned(months, start, end, closed)
+
     @property
     def receipt_lines(self) -> DataFrame:
         raise NotImplementedError(

@@ -103,7 +103,10 @@ def computed_once(df: DataFrame, keep: list[str], **exprs: Column) -> DataFrame:
 
 
 def classify_lines(raw: DataFrame) -> DataFrame:
-    """Landed rows with the parsed document ``v`` and ``line_kind``."""
+    """Landed rows with the parsed document ``v`` and ``line_kind``; rows that
+    have them already stay as they are."""
+    if "line_kind" in raw.columns:
+        return raw
     parsed = computed_once(raw, raw.columns, v=J.parse_line(F.col("doc")))
     return parsed.withColumn("line_kind", J.line_kind(F.col("doc"), F.col("v")))
 

@@ -12,6 +12,7 @@ import hashlib
 import tempfile
 import time
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -78,6 +79,25 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/tillroll/runs/{purpose}-{uuid.uuid4().hex}"
 
 
+def _new_version() -> str:
+    """A name that sorts after all earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
+def _record(spark: SparkSession, rows: list[tuple], columns: str, path: str) -> None:
+    """Appends ``rows`` to the record at ``path`` as one file, which appears
+    whole or not at all."""
+    spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(path)
+
+
+def _write(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Writes ``df`` to a new folder.  Without rows a partitioned write leaves no
+    file to read the columns from, so an empty one is added."""
+    df.write.partitionBy(*partition_by).parquet(folder)
+    if partition_by and not _readable(df.sparkSession, folder):
+        df.limit(0).write.mode("append").parquet(folder)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Make ``df`` the content of the table at ``path`` and return it.
 
@@ -86,14 +106,50 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     a failed write leaves the table as it was, a rerun starts clean, and results
     that still read earlier content stay valid.  Earlier folders are kept.
     """
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-    writer = df.write.format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(f"{path}/data/{version}")
-    spark = df.sparkSession
-    spark.range(0, 1, 1, 1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{path}/versions")
-    return spark.read.parquet(f"{path}/data/{version}")
+    version = _new_version()
+    _write(df, f"{path}/data/{version}", partition_by or ())
+    _record(df.sparkSession, [(version,)], "version string", f"{path}/versions")
+    return df.sparkSession.read.parquet(f"{path}/data/{version}")
+
+
+def replace_tables(tables: dict[str, DataFrame], warehouse: str, partition_by: dict[str, str] | None = None,
+                   check: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, DataFrame]:
+    """``replace_table`` for several tables under ``warehouse``, all at once.
+
+    One record makes all of them current after the last is written, so readers
+    never see some new and some old.  ``check`` gets the written tables first;
+    if it raises, all tables stay as they were.
+    """
+    version = _new_version()
+    for name, df in tables.items():
+        by = (partition_by or {}).get(name)
+        _write(df, f"{warehouse}/{name}/data/{version}", [by] if by else ())
+    spark = next(iter(tables.values())).sparkSession
+    written = {name: spark.read.parquet(f"{warehouse}/{name}/data/{version}") for name in tables}
+    if check:
+        check(written)
+    _record(spark, [(name, version) for name in tables], "table string, version string", f"{warehouse}/published")
+    return written
+
+
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace those partitions of the table at ``path`` that ``df`` has rows
+    for; ``column`` holds their names, which are strings and not NULL.  The
+    other partitions are neither read nor written."""
+    version = _new_version()
+    _write(df, f"{path}/data/{version}", [column])
+    names = df.sparkSession.read.parquet(f"{path}/data/{version}").select(F.col(column).cast("string")).distinct().collect()
+    if names:
+        folders = [(name, f"{version}/{column}={name}") for name, in names]
+        _record(df.sparkSession, folders, "partition string, folder string", f"{path}/partitions")
+
+
+def partition_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """The current folder of each partition; one entry per partition."""
+    if not _readable(spark, f"{path}/partitions"):
+        return {}
+    latest = spark.read.parquet(f"{path}/partitions").groupBy("partition").agg(F.max("folder"))
+    return {name: f"{path}/data/{folder}" for name, folder in latest.collect()}
 
 
 def append_table(df: DataFrame, path: str) -> DataFrame:
@@ -105,15 +161,24 @@ def append_table(df: DataFrame, path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The table's current content."""
-    if _readable(spark, f"{path}/versions"):
-        latest = spark.read.parquet(f"{path}/versions").agg(F.max("version")).first()[0]
-        path = f"{path}/data/{latest}"
-    return spark.read.parquet(path)
+    version = _current_version(spark, path)
+    return spark.read.parquet(f"{path}/data/{version}" if version else path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a readable table is stored at ``path``."""
-    return _readable(spark, f"{path}/versions") or _readable(spark, path)
+    return _current_version(spark, path) is not None or _readable(spark, path)
+
+
+def _current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest version recorded for the table alone or together with others."""
+    warehouse, _, name = path.rstrip("/").rpartition("/")
+    found = []
+    if _readable(spark, f"{path}/versions"):
+        found.append(spark.read.parquet(f"{path}/versions").agg(F.max("version")).first()[0])
+    if _readable(spark, f"{warehouse}/published"):
+        found.append(spark.read.parquet(f"{warehouse}/published").where(F.col("table") == name).agg(F.max("version")).first()[0])
+    return max(filter(None, found), default=None)
 
 
 def _readable(spark: SparkSession, path: str) -> bool:
