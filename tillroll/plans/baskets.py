@@ -29,6 +29,7 @@ def pairs_within(baskets: DataFrame, block: int = 64) -> DataFrame:
     A long basket is cut into blocks, and each two blocks become a row of
     their own, so that many tasks share the pairs of a basket of any length.
     """
+    baskets = baskets.where("size(names) > 1")
     longest = baskets.agg(F.max(F.size("names"))).first()[0] or 0
     cuts = F.sequence(F.lit(1), F.size("names"), F.lit(block))
     blocks = baskets.select("receipt_id", F.transform(cuts, lambda at: F.slice("names", at, block)).alias("blocks"))
@@ -50,7 +51,7 @@ def brands_bought_together(data: ReceiptData, least: int = 5) -> DataFrame:
     held = checkpointed(branded_items(data).distinct())
     counts = checkpointed(held.groupBy("brand_name").agg(F.count(F.lit(1)).alias("receipts")).where(F.col("receipts") >= least))
     common = held.join(counts.select("brand_name"), "brand_name", "left_semi")
-    baskets = checkpointed(common.groupBy("receipt_id").agg(F.array_sort(F.collect_set("brand_name")).alias("names")).where("size(names) > 1"))
+    baskets = checkpointed(common.groupBy("receipt_id").agg(F.array_sort(F.collect_set("brand_name")).alias("names")))
     together = pairs_within(baskets).groupBy("a", "b").agg(F.count(F.lit(1)).alias("receipts_both")).where(F.col("receipts_both") >= least)
     first, second = counts.toDF("a", "receipts_a"), counts.toDF("b", "receipts_b")
     all_receipts = threshold(held, F.count_distinct("receipt_id")).cast("double")
