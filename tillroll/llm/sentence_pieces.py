@@ -32,7 +32,7 @@ from tillroll.llm.common import read_table, text_slices
 SPACE = "▁"  # the vocabulary's visible space
 NEVER = np.int32(2**31 - 1)  # the rank of a pair that forms no piece
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*")
-CACHED_WORDS, CACHED_LENGTH = 600_000, 40  # words a worker keeps, and the longest of them
+CACHED_WORDS, CACHED_LENGTH = 200_000, 40  # words a worker keeps, and the longest of them
 
 
 def merged(text: str, scores: dict[str, float]) -> list[str]:
@@ -184,7 +184,7 @@ class PieceEncoder:
         return encoded
 
     def decode(self, encoded: list[bytes]) -> list[str]:
-        return self.library.decode([np.frombuffer(ids, "<u4").tolist() for ids in encoded])
+        return self.library.decode([np.frombuffer(ids, "<u4").tolist() for ids in encoded], num_threads=1)
 
 
 @lru_cache(maxsize=1)
@@ -207,7 +207,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
         pieces = encoder(model_file)
         for batch in batches:
             start = 0
-            for texts in text_slices(batch["text"]):
+            for texts in text_slices(batch["text"], 1 << 18):
                 encoded = pieces.encode(texts)
                 columns = [
                     batch["doc_id"].slice(start, len(texts)),
@@ -217,6 +217,9 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "token_ids", "n_tokens", "decoded"])
                 start += len(texts)
+        # The worker lives on and may serve other operators next.
+        pieces.cache.clear()
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, token_ids binary, n_tokens bigint, decoded string")
 
