@@ -10,6 +10,7 @@ identifiers, and whole texts need not move to be compared.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,17 +48,20 @@ def cut_points(data: np.ndarray) -> list[int]:
 
 @F.arrow_udf(T.ArrayType(T.BinaryType()))
 def chunks(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The chunks of each text in order; none for an empty text."""
+    """The chunks of each text in order; none for an empty text.  They share
+    the memory of the texts, in which one chunk follows the other."""
     for batch in texts:
-        pieces, counts = [], [0]
-        for value in batch.cast(pa.binary()):
-            data = value.as_buffer() if value.is_valid else b""
-            view, start = memoryview(data), 0
-            for end in cut_points(np.frombuffer(data, np.uint8)):
-                pieces.append(view[start:end].tobytes())
-                start = end
-            counts.append(len(pieces))
-        yield pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(pieces, pa.binary()))
+        values = batch.cast(pa.binary()).fill_null(b"")
+        _, offsets, content = values.buffers()
+        starts = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1].tolist() if len(values) else [0]
+        data = np.frombuffer(content or b"", np.uint8)
+        ends, counts = starts[:1], [0]
+        for start, end in pairwise(starts):
+            ends += [start + cut for cut in cut_points(data[start:end])]
+            counts.append(len(ends) - 1)
+        places = pa.py_buffer(np.array(ends, np.int32))
+        pieces = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, places, content or pa.py_buffer(b"")])
+        yield pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pieces)
 
 
 def recipes(docs: DataFrame, identify: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
