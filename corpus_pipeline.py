@@ -17,18 +17,33 @@ from tillroll.llm.quality import good_documents
 from tillroll.llm.sentence_pieces import encode_documents, model_path
 
 
+BATCH_ROWS = 1000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Texts go to the Python workers at most 1,000 at a time, unless the
+    session names a number itself.  Buffers for Spark's 10,000 whole documents
+    take several hundred megabytes of an executor, beside its heap."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents of poor quality, as learned from the labels."""
+    bound_batches(spark)
     return good_documents(docs, read_table(spark, folder, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each text."""
+    bound_batches(spark)
     return without_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
+    bound_batches(spark)
     return without_near_duplicates(docs)
 
 
@@ -39,6 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The ids of every document of the mix and the text they give back."""
+    bound_batches(spark)
     return encode_documents(docs, model_path())
 
 
