@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import folded_name, spaced_once
 from tillroll.operators.duplicates import duplicate_keys, duplicate_rate, rows_with_shared_key
 from tillroll.operators.integrity import classify_by_key, orphan_keys, orphan_rows, reconcile
-from tillroll.operators.outliers import above_approx_percentile, above_exact_percentile, exact_percentile, threshold
+from tillroll.operators.outliers import above_approx_percentile, above_exact_percentile, percentile_threshold, threshold
 from tillroll.operators.profile import null_profile, null_profile_long, ratio
 from tillroll.plans.cleaning import dedupe_users
 from tillroll.plans.data import ReceiptData
@@ -202,8 +202,8 @@ def description_case(data: ReceiptData) -> DataFrame:
 def outlier_alignment(data: ReceiptData, p: float = 0.99) -> DataFrame:
     """Receipts above either exact percentile, labelled count, spend or both."""
     r = data.receipts
-    pc = threshold(r, exact_percentile(F.col("purchased_item_count"), p))
-    ps = threshold(r, exact_percentile(F.col("total_spent"), p))
+    pc = percentile_threshold(r, "purchased_item_count", p)
+    ps = percentile_threshold(r, "total_spent", p)
     by_count = F.coalesce(F.col("purchased_item_count").cast("double") > pc, F.lit(False))
     by_spend = F.coalesce(F.col("total_spent").cast("double") > ps, F.lit(False))
     flagged = r.select(

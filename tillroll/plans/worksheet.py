@@ -16,7 +16,7 @@ from tillroll.functions import json as J
 from tillroll.functions.dates import from_epoch_ms, month_start, shift_months
 from tillroll.functions.numeric import money_sum, rounded_mean
 from tillroll.operators.integrity import left_join_non_null
-from tillroll.operators.outliers import exact_percentile, threshold
+from tillroll.operators.outliers import exact_percentiles, percentile_threshold, threshold
 from tillroll.plans.cleaning import consolidate_brands, dedupe_users
 from tillroll.plans.data import ReceiptData
 from tillroll.plans.ingest import classify_lines, computed_once
@@ -197,7 +197,7 @@ def pricey_items(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Items priced strictly above the exact 99th percentile of final prices
     (a filter against a one-row aggregate)."""
     i = _data(spark, landing_dir).items
-    t = threshold(i, exact_percentile(F.col("final_price"), 0.99))
+    t = percentile_threshold(i, "final_price", 0.99)
     return i.where(F.col("final_price").cast("double") > t).select("receipt_id", "item_index", "final_price")
 
 
@@ -273,10 +273,7 @@ def monthly_outcomes(spark: SparkSession, landing_dir: str) -> DataFrame:
 def spend_percentiles_by_status(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Exact, interpolated median and 99th percentile of spend per status."""
     r = _data(spark, landing_dir).receipts
-    return r.groupBy("rewards_receipt_status").agg(
-        exact_percentile(F.col("total_spent"), 0.5).alias("median_spend"),
-        exact_percentile(F.col("total_spent"), 0.99).alias("p99_spend"),
-    )
+    return exact_percentiles(r, "total_spent", {"median_spend": 0.5, "p99_spend": 0.99}, ["rewards_receipt_status"])
 
 
 def frequent_users(spark: SparkSession, landing_dir: str) -> DataFrame:
