@@ -253,6 +253,19 @@ def test_good_documents_are_kept(spark):
     assert judged.where("quality = 0 and not kept").count() >= 0.8 * judged.where("quality = 0").count()
 
 
+def test_quality_of_documents_not_learned_from(spark):
+    _, docs, labels = sample_tables(spark)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    judged = quality.judge_quality(docs, labels.where(~held_out)).select("document.doc_id", "kept")
+    judged = judged.join(labels.where(held_out & F.col("quality").isNotNull()), "doc_id")
+    assert judged.where("kept = (quality = 1)").count() >= 0.95 * judged.count() > 0
+
+
+def test_very_long_words_stay_out_of_the_table_of_frequent_ones(spark):
+    docs = spark.createDataFrame([("x" * 5000 + " a b a",)], "text string")
+    assert sorted(token_counts.frequent_pre_tokens(docs)) == [" a", " b"]
+
+
 def test_toxic_documents_not_learned_from_are_found(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     found = toxicity.document_toxicity(spark, folder).where("held_out").join(common.read_table(spark, folder, "labels"), "doc_id")

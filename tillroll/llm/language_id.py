@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -74,53 +75,79 @@ class LanguageModel:
         return self.languages[first], float(share[first]), bool(len(rest) and rest.max() > share[first] / 4)
 
 
+def language_shares(sample: DataFrame, languages: list[str]) -> np.ndarray:
+    """The summed n-gram shares of each language's texts, a row per language.
+    Tasks sum them per language and slot, in whole numbers so that their order
+    doesn't matter; what reaches the driver doesn't grow with the texts."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            texts = chain.from_iterable(text_slices(batch["text"], 1 << 20))
+            for lang, text in zip(batch["lang"].to_pylist(), texts, strict=True):
+                counts = slot_counts(text)
+                sums[lang] = sums.get(lang, 0) + (counts << 30) // max(1, counts.sum())
+        for lang, shares in sums.items():
+            used = np.flatnonzero(shares)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(shares[used])], ["lang", "slot", "share"])
+
+    parts = sample.select("lang", "text").mapInArrow(add, "lang string, slot bigint, share bigint")
+    sums = parts.groupBy("lang", "slot").agg(F.sum("share").alias("share")).toArrow()
+    place = {lang: i for i, lang in enumerate(languages)}
+    shares = np.zeros((len(languages), SLOTS))
+    shares[[place[lang] for lang in sums["lang"].to_pylist()], sums["slot"].to_numpy()] = sums["share"].to_numpy()
+    return shares / np.maximum(1, shares.sum(axis=1, keepdims=True))
+
+
+def sample_answers(sample: DataFrame, model: LanguageModel) -> pa.Table:
+    """``lang`` and the classifiers' ``answers``, one number per bit, for each text."""
+    shared = sample.sparkSession.sparkContext.broadcast(model)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shared.value.answers(slot_counts(t)) for texts in text_slices(batch["text"], 1 << 20) for t in texts]
+            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(found, pa.list_(pa.float64()))], ["lang", "answers"])
+
+    return sample.select("lang", "text").mapInArrow(answer, "lang string, answers array<double>").toArrow()
+
+
 def learn_languages(docs: DataFrame, per_language: int = 1000) -> LanguageModel | None:
     """Learns from ``text`` and ``lang`` of about ``per_language`` documents of
-    each language, chosen by a hash of the id.  None when no row has both."""
+    each language, chosen by a hash of the id.  None when no row has both.
+
+    There is one classifier per bit: log ratios of the n-gram shares on its two
+    sides, set halfway between the two sides' median answers.
+    """
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return None
     languages = sorted(sizes)
-    shares = F.create_map(*[F.lit(x) for lang in languages for x in (lang, per_language / sizes[lang])])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [slot_counts(t) for texts in text_slices(batch["text"], 1 << 20) for t in texts]
-            used = [np.flatnonzero(c) for c in found]
-            columns = [batch["lang"], pa.array(used, pa.list_(pa.int32())), pa.array([c[u] for c, u in zip(found, used, strict=True)], pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "slots", "counts"])
+    chances = F.create_map(*[F.lit(x) for lang in languages for x in (lang, per_language / sizes[lang])])
+    sample = labelled.where(uniform("doc_id", seed=3) < chances[F.col("lang")])
 
-    sample = labelled.where(uniform("doc_id", seed=3) < shares[F.col("lang")])
-    rows = sample.select("lang", "text").mapInArrow(count, "lang string, slots array<int>, counts array<int>").toArrow()
-    return fit_codes(languages, rows)
-
-
-def fit_codes(languages: list[str], rows: pa.Table) -> LanguageModel:
-    """One classifier per bit: log ratios of the n-gram shares on its two
-    sides, set halfway between the two sides' mean answers."""
-    place = {lang: i for i, lang in enumerate(languages)}
-    owners = np.array([place[lang] for lang in rows["lang"].to_pylist()], int)
-    texts = [(np.asarray(s.values), np.asarray(c.values)) for s, c in zip(rows["slots"], rows["counts"], strict=True)]
-    shares = np.zeros((len(languages), SLOTS))
-    for owner, (slots, counts) in zip(owners, texts, strict=True):
-        shares[owner, slots] += counts / max(1, counts.sum())
-    shares /= np.maximum(1e-9, shares.sum(axis=1, keepdims=True))
-    code = codewords(len(languages))
+    shares, code = language_shares(sample, languages), codewords(len(languages))
     sides = [np.log(1e-6 + (code == side).T @ shares / np.maximum(1, (code == side).sum(axis=0))[:, None]) for side in (1, 0)]
-    weights = (sides[0] - sides[1]).T
-    answers = np.array([counts @ weights[slots] / max(1, counts.sum()) for slots, counts in texts]).reshape(-1, code.shape[1])
-    signs = np.where(code == 1, 1, -1)
-    wanted = signs[owners]
-    offsets, scale, trust = np.zeros(code.shape[1]), np.ones(code.shape[1]), np.ones(code.shape[1])
-    for bit in range(code.shape[1]):
+    signs, bits = np.where(code == 1, 1, -1), code.shape[1]
+    model = LanguageModel(languages, signs, (sides[0] - sides[1]).T, np.zeros(bits), np.ones(bits))
+    return calibrated(model, sample_answers(sample, model))
+
+
+def calibrated(model: LanguageModel, rows: pa.Table) -> LanguageModel:
+    """The model with each bit's offset, scale and trust set by its answers on the learning texts."""
+    place = {lang: i for i, lang in enumerate(model.languages)}
+    wanted = model.code[np.array([place[lang] for lang in rows["lang"].to_pylist()], int)]
+    bits = model.code.shape[1]
+    answers = np.array(rows["answers"].to_pylist(), float).reshape(-1, bits)
+    offsets, scale, trust = np.zeros(bits), np.ones(bits), np.ones(bits)
+    for bit in range(bits):
         up, down = answers[wanted[:, bit] > 0, bit], answers[wanted[:, bit] < 0, bit]
         if len(up) and len(down):
             offsets[bit] = (np.median(up) + np.median(down)) / 2
             scale[bit] = 4 / max(1e-6, np.median(up) - np.median(down))
             right = np.mean((answers[:, bit] > offsets[bit]) == (wanted[:, bit] > 0))
             trust[bit] = max(0.01, 2 * right - 1)
-    return LanguageModel(languages, signs, weights * scale, offsets * scale, trust)
+    return LanguageModel(model.languages, model.code, model.weights * scale, offsets * scale, trust)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

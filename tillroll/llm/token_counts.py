@@ -34,7 +34,8 @@ CACHED_WORDS, CACHED_LENGTH = 1_500_000, 60  # pre-tokens a worker keeps, and th
 
 def frequent_pre_tokens(docs: DataFrame) -> list[str]:
     """Pre-tokens that make up at least one in ``FREQUENT`` of all.  A task
-    reports only those that reach this share among its own."""
+    reports only those that reach this share among its own.  Very long ones are
+    left to the workers, so that the table stays small in bytes too."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
@@ -46,7 +47,7 @@ def frequent_pre_tokens(docs: DataFrame) -> list[str]:
                 total = max(total, seen.total())
                 seen = Counter({w: n for w, n in seen.items() if n * FREQUENT * 4 > total})
         least = max(total, seen.total()) / FREQUENT
-        found = {w: n for w, n in seen.items() if n >= least}
+        found = {w: n for w, n in seen.items() if n >= least and len(w) <= CACHED_LENGTH}
         yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
 
     counts = docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
