@@ -127,6 +127,15 @@ def test_equal_texts_keep_the_largest_id_even_when_identifiers_clash(docs, texts
     assert found == copies_by_text(texts)
 
 
+def test_texts_are_cut_once_and_their_contents_stay_in_spark(docs, texts, capsys):
+    whole = exact_dedup.with_chunks(docs.select("doc_id", "text"))
+    for r in whole.collect():
+        assert b"".join(r.chunks or []).decode() == (texts[r.doc_id] or "")
+    exact_dedup.chunk_contents(whole, F.xxhash64).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert exact_dedup.chunk_ends.returnType.simpleString() == "array<int>"
+
+
 def test_chunks_rebuild_the_text():
     rng = np.random.default_rng(3)
     for size in (0, 1, 511, 513, 100_000):

@@ -46,22 +46,32 @@ def cut_points(data: np.ndarray) -> list[int]:
     return ends if start == len(data) else [*ends, len(data)]
 
 
-@F.arrow_udf(T.ArrayType(T.BinaryType()))
-def chunks(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The chunks of each text in order; none for an empty text.  They share
-    the memory of the texts, in which one chunk follows the other."""
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def chunk_ends(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Where the chunks of each text end, in bytes; nothing for an empty text.
+    Only these places come back from Python, not the contents."""
     for batch in texts:
         values = batch.cast(pa.binary()).fill_null(b"")
         _, offsets, content = values.buffers()
         starts = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1].tolist() if len(values) else [0]
         data = np.frombuffer(content or b"", np.uint8)
-        ends, counts = starts[:1], [0]
-        for start, end in pairwise(starts):
-            ends += [start + cut for cut in cut_points(data[start:end])]
-            counts.append(len(ends) - 1)
-        places = pa.py_buffer(np.array(ends, np.int32))
-        pieces = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, places, content or pa.py_buffer(b"")])
-        yield pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pieces)
+        yield pa.array([cut_points(data[start:end]) for start, end in pairwise(starts)], pa.list_(pa.int32()))
+
+
+def with_chunks(docs: DataFrame) -> DataFrame:
+    """Adds ``chunks``, the pieces of ``text`` in order as bytes."""
+    def piece(end: Column, i: Column) -> Column:
+        start = F.coalesce(F.get("_ends", i - 1), F.lit(0))
+        return F.substring(F.col("text").cast("binary"), start + 1, end - start)
+
+    return docs.withColumn("_ends", chunk_ends("text")).withColumn("chunks", F.transform("_ends", piece)).drop("_ends")
+
+
+def chunk_contents(cut: DataFrame, identify: Callable[[Column], Column]) -> DataFrame:
+    """Every chunk with its identifier.  The outer form keeps Spark from cutting
+    each text a second time only to leave out empty ones."""
+    contents = cut.select(F.explode_outer("chunks").alias("chunk")).where("chunk is not null")
+    return contents.select(identify(F.col("chunk")).alias("id"), "chunk")
 
 
 def recipes(docs: DataFrame, identify: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
@@ -71,9 +81,8 @@ def recipes(docs: DataFrame, identify: Callable[[Column], Column] = F.xxhash64)
     Texts that hold such a chunk carry themselves in the recipe, so that
     recipes are equal only where texts are.
     """
-    cut = docs.withColumn("chunks", chunks("text"))
-    contents = cut.select(F.explode("chunks").alias("chunk")).select(identify(F.col("chunk")).alias("id"), "chunk")
-    shared = stored(contents.distinct().groupBy("id").count().where("count > 1").select("id"), "shared-identifiers")
+    cut = with_chunks(docs)
+    shared = stored(chunk_contents(cut, identify).distinct().groupBy("id").count().where("count > 1").select("id"), "shared-identifiers")
     listed = cut.withColumn("ids", F.transform("chunks", lambda chunk: identify(chunk))).drop("chunks")
     if shared.isEmpty():
         return listed.select(*docs.columns, F.struct("ids", F.lit(None).cast("string").alias("exact")).alias("recipe"))
