@@ -6,9 +6,11 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 import tillroll.jobs as jobs
 from tests.helpers import bundle, date, empty, lines, oid
+from tillroll.operators.integrity import left_join_non_null
 from tillroll.plans import baskets, history, labelling, loads, monitoring, rewards
 from tillroll.plans.data import ReceiptData
 from tillroll.sources.tables import partition_folders, read_table
@@ -158,3 +160,31 @@ def test_repaired_totals_need_no_repair(spark, sf_tiny):
     both = repaired.join(items, "receipt_id")
     assert both.where("total_spent != `sum(final_price)` or purchased_item_count != `sum(quantity_purchased)`").count() == 0
     assert repaired.where("total_spent != reported_total_spent").count() > 0
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Shuffle joins keep their partitions, and small tables are not broadcast unasked."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_items_described_alike_do_not_meet_in_one_task(spark, fixed_partitions):
+    items = [{"description": "Oat Milk"}] * 50 + [{"description": "oat  milk", "barcode": "77"}] * 2 + [{"description": "Tea"}]
+    found = labelling.fill_missing_barcodes(bundle(spark, receipts=[receipt(i, rewardsReceiptItemList=items) for i in range(4)]))
+    filled = found.where("barcode_source = 'description'").withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.barcode, r.supporting_items) for r in filled} == {("77", 8)}
+    assert len(filled) == 200 and len({r.task for r in filled}) > 1
+
+
+def test_rows_without_a_key_do_not_meet_in_one_task(spark, fixed_partitions):
+    left = spark.range(200).select("id", F.when(F.col("id") < 3, F.col("id").cast("string")).alias("key"))
+    right = spark.createDataFrame([("1", "one"), (None, "none")], "key string, name string")
+    found = left_join_non_null(left, right, "key").withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 200 and [(r.id, r.name) for r in found if r.name] == [(1, "one")]
+    assert len({r.task for r in found if r.key is None}) == 8

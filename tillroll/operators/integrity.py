@@ -26,15 +26,16 @@ def left_join_non_null(left: DataFrame, right: DataFrame, key: str, spread: int
     """``left`` left-joined to ``right`` on ``key``; a NULL key matches nothing.
 
     When a large share of keys is NULL, a shuffle join would send all of them
-    to one partition.  The join therefore also matches a salt: 0 for every
-    right row and every non-null left key, and 1 to ``spread`` (hashed from the
-    row) for NULL left keys.  NULL-key rows still match nothing, but they are
-    spread over ``spread`` partitions, and the left side is computed once.
+    to one partition.  The join therefore also matches a salt of ``spread``
+    values: hashed from the key, or from the row for NULL left keys.  NULL-key
+    rows still match nothing, but they are spread over partitions, and the left
+    side is computed once.  A constant salt on the right would not do: Spark
+    takes constants out of the join's keys.
     """
     row_hash = F.hash(*[F.col(c) for c in left.columns])
-    salt = F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(spread)) + 1).otherwise(F.lit(0))
-    salted_left = left.withColumn("_salt", salt)
-    salted_right = right.where(F.col(key).isNotNull()).withColumn("_salt", F.lit(0))
+    key_hash = F.hash(F.col(key))
+    salted_left = left.withColumn("_salt", F.pmod(F.when(F.col(key).isNull(), row_hash).otherwise(key_hash), F.lit(spread)))
+    salted_right = right.where(F.col(key).isNotNull()).withColumn("_salt", F.pmod(key_hash, F.lit(spread)))
     joined = salted_left.join(salted_right, [key, "_salt"], "left")
     return joined.select(*left.columns, *[c for c in right.columns if c != key])
 

@@ -15,6 +15,9 @@ from tillroll.plans.data import ReceiptData
 from tillroll.plans.quality import NOT_FOUND_DESCRIPTION, PLACEHOLDER_BARCODES
 from tillroll.sources.tables import checkpointed
 
+# A description is common when more than one in this many items that want a barcode has it.
+COMMON_SHARE = 1000
+
 
 def usable(barcode: Column) -> Column:
     """The barcode, or NULL where it is a stand-in."""
@@ -66,16 +69,29 @@ def label_items(data: ReceiptData, max_words: int = 4) -> DataFrame:
 
 def fill_missing_barcodes(data: ReceiptData) -> DataFrame:
     """Every item with its barcode or, where that is missing or a stand-in, the
-    one that most items with the same description carry (ties: the lowest)."""
+    one that most items with the same description carry (ties: the lowest).
+
+    Descriptions that many of the items wanting a barcode share are few.  Their
+    barcodes go to every task, so that such items need not meet in one.
+    """
     text = spaced_once(F.lower("description"))
     items = checkpointed(data.items.select(
         "receipt_id", "item_index", "description", F.col("barcode").alias("reported_barcode"), usable(F.col("barcode")).alias("_code"),
         F.when(text != NOT_FOUND_DESCRIPTION, text).alias("_text"),
     ))
-    votes = items.where("_code is not null and _text is not null").groupBy("_text", "_code").agg(F.count(F.lit(1)).alias("n"))
-    best = votes.groupBy("_text").agg(F.min(F.struct((-F.col("n")).alias("n"), "_code")).alias("_best")).withColumnRenamed("_text", "_wanted")
+    votes = items.where("_text is not null").groupBy("_text", "_code").agg(F.count(F.lit(1)).alias("n"))
+    vote = F.when(F.col("_code").isNotNull(), F.struct((-F.col("n")).alias("n"), "_code"))
+    best = checkpointed(votes.groupBy(F.col("_text").alias("_wanted")).agg(
+        F.min(vote).alias("_best"), F.coalesce(F.sum(F.when(F.col("_code").isNull(), F.col("n"))), F.lit(0)).alias("_wanting"),
+    ).where("_best is not null and _wanting > 0"))
+    many = best.agg(F.sum("_wanting")).first()[0] or 0
+    common = F.col("_wanting") > many / COMMON_SHARE
     wanting = items.withColumn("_wanted", F.when(F.col("_code").isNull(), F.col("_text"))).drop("_text")
-    filled = left_join_non_null(wanting, best, "_wanted")
+    shared = best.where(common).select("_wanted", F.col("_best").alias("_shared"))
+    wanting = wanting.join(F.broadcast(shared), "_wanted", "left")
+    wanting = wanting.withColumn("_wanted", F.when(F.col("_shared").isNull(), F.col("_wanted")))
+    filled = left_join_non_null(wanting, best.where(~common).select("_wanted", "_best"), "_wanted")
+    filled = filled.withColumn("_best", F.coalesce("_shared", "_best"))
     found = F.col("_best._code")
     return filled.select(
         "receipt_id", "item_index", "description", "reported_barcode",
