@@ -14,6 +14,7 @@ from tillroll.operators.integrity import left_join_non_null
 from tillroll.plans import baskets, history, labelling, loads, monitoring, rewards
 from tillroll.plans.data import ReceiptData
 from tillroll.sources.tables import partition_folders, read_table
+from tillroll.streaming.receipts import scanned_in
 
 DAY = 86_400_000
 
@@ -182,6 +183,13 @@ def test_items_described_alike_do_not_meet_in_one_task(spark, fixed_partitions):
     assert len(filled) == 200 and len({r.task for r in filled}) > 1
 
 
+def test_receipts_of_a_month_do_not_meet_in_one_task(spark, fixed_partitions):
+    days = spark.range(100, numPartitions=4).select("id", F.make_date(F.lit(2023), F.lit(5), (F.col("id") % 28 + 1).cast("int")).alias("date_scanned"))
+    months = spark.createDataFrame([(dt.date(2023, 5, 1),)], "scan_month date")
+    found = scanned_in(days, months).withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 100 and len({r.task for r in found}) == 4
+
+
 def test_rows_without_a_key_do_not_meet_in_one_task(spark, fixed_partitions):
     left = spark.range(200).select("id", F.when(F.col("id") < 3, F.col("id").cast("string")).alias("key"))
     right = spark.createDataFrame([("1", "one"), (None, "none")], "key string, name string")

@@ -78,6 +78,12 @@ def current_receipts(spark: SparkSession, paths: ReceiptStreamPaths) -> DataFram
     return current.select(*RECEIPT_COLUMNS)
 
 
+def scanned_in(receipts: DataFrame, months: DataFrame) -> DataFrame:
+    """The receipts scanned in one of ``months``.  These are few and go to every
+    task; a shuffle by month would bring all receipts of a month together."""
+    return receipts.join(F.broadcast(months), month_start(F.col("date_scanned")) == months["scan_month"], "left_semi")
+
+
 def start_monthly_brand_receipts(lines: DataFrame, paths: ReceiptStreamPaths, trigger: dict | None = None) -> StreamingQuery:
     """Keep monthly distinct-receipt counts per barcode current.
 
@@ -98,10 +104,7 @@ def start_monthly_brand_receipts(lines: DataFrame, paths: ReceiptStreamPaths, tr
         months = months.where(F.col("scan_month").isNotNull()).distinct()
         log.write_batch(batch, paths.monthly_receipts, batch_id)
         current = log.read_current(spark, paths.monthly_receipts, ["receipt_id"])
-        in_months = current.where(F.col("date_scanned").isNotNull()).join(
-            months, month_start(F.col("date_scanned")) == months["scan_month"], "left_semi"
-        )
-        items = ingest.flatten_items(in_months, "date_scanned")
+        items = ingest.flatten_items(scanned_in(current, months), "date_scanned")
         rows = monthly_counts(items).withColumn("_month_marker", F.lit(False))
         markers = months.select(
             "scan_month", F.lit(None).cast("string").alias("barcode"), F.lit(None).cast("bigint").alias("receipts_scanned"),
@@ -118,6 +121,6 @@ def monthly_brand_receipts(spark: SparkSession, paths: ReceiptStreamPaths) -> Da
     recomputed it."""
     changes = log.read_changes(spark, paths.monthly)
     latest = changes.groupBy("scan_month").agg(F.max("batch_id").alias("batch_id"))
-    rows = changes.join(latest, ["scan_month", "batch_id"], "left_semi").where(~F.col("_month_marker"))
+    rows = changes.join(F.broadcast(latest), ["scan_month", "batch_id"], "left_semi").where(~F.col("_month_marker"))
     return rows.select("scan_month", "barcode", "receipts_scanned", "items", "spend")
 
