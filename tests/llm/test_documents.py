@@ -262,6 +262,12 @@ def test_good_documents_are_kept(spark):
     assert judged.where("quality = 0 and not kept").count() >= 0.8 * judged.where("quality = 0").count()
 
 
+def test_each_text_is_judged_once(spark):
+    _, docs, labels = sample_tables(spark)
+    plan = quality.good_documents(docs, labels)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_quality_of_documents_not_learned_from(spark):
     _, docs, labels = sample_tables(spark)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -51,6 +51,11 @@ def looks(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([text_look(t) for part in text_slices(batch) for t in part], pa.list_(pa.float64()))
 
 
+# Spark repeats a deterministic function to filter by its result early.  Every
+# text would be looked at twice, by two Python workers at a time in each task.
+looks = looks.asNondeterministic()
+
+
 def logit(p: Column) -> Column:
     held = F.least(F.greatest(p, F.lit(1e-6)), F.lit(1 - 1e-6))
     return F.log(held / (1 - held))
